@@ -24,8 +24,8 @@ def shortest_decimal(c: Column, places: int = 4) -> Column:
     so going through a decimal of that scale and dropping trailing zeros
     yields the shortest form without depending on the JVM's double printer.
     """
-    dec = c.try_cast(T.DecimalType(38, places)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
+    dec = F.rtrim(c.try_cast(T.DecimalType(38, places)).cast("string"), F.lit("0"))
+    trimmed = F.when(dec.endswith("."), F.concat(dec, F.lit("0"))).otherwise(dec)
     # Decimals have no negative zero; atan2 tells -0.0 from 0.0.
     neg_zero = (c == 0) & (F.atan2(c, F.lit(-1.0)) < 0)
     return F.when(neg_zero, F.lit("-0.0")).otherwise(F.coalesce(trimmed, c.cast("string")))

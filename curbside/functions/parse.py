@@ -21,10 +21,12 @@ def parse_created_ts(c: Column) -> Column:
     Built from the matched parts with ``try_make_timestamp_ntz`` so that the
     result never depends on the session time zone.
     """
+    parts = F.split(c, "[/ :]", 5)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _CREATED, i).try_cast("int")
+        return parts[i].try_cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
+    ts = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
     return F.when(c.rlike(_CREATED), ts)
 
 

@@ -32,8 +32,13 @@ NULL_TOKENS = (
 # Values that standardised text treats as missing after stripping.
 TEXT_NULLS = ("None", "nan", "")
 
-# Unicode white space plus the ASCII separators \x1c-\x1f, at either end.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters stripped from both ends of text: Unicode white space plus the
+# ASCII separators \x1c-\x1f (the characters Python's str.isspace accepts).
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def null_tokens(c: Column) -> Column:
@@ -42,8 +47,8 @@ def null_tokens(c: Column) -> Column:
 
 
 def strip(c: Column) -> Column:
-    """Remove Unicode white space at both ends (``trim`` removes only spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove Unicode white space at both ends (``trim`` alone removes only spaces)."""
+    return F.btrim(c, F.lit(EDGE_SPACE_CHARS))
 
 
 def std_text(c: Column) -> Column:
@@ -75,4 +80,4 @@ def normalize_address(c: Column) -> Column:
 
 def has_edge_space(c: Column) -> Column:
     """True when the text starts or ends with white space."""
-    return c.rlike(r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$")
+    return strip(c) != c

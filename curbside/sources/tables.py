@@ -113,16 +113,28 @@ def read_raw_requests(
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores across all cores.
+
+    A table stored as one unsplittable file is read by one task, and the
+    CPU-heavy cleaning would then run on one core.  Larger inputs already
+    split into at least one partition per core and are left alone, so they
+    pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_requests_table(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
-    return read_raw_requests(spark, table_path(data_dir, "dumping_requests"), with_order=with_order)
+    return spread(read_raw_requests(spark, table_path(data_dir, "dumping_requests"), with_order=with_order))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Change feed: one row per delivered version of a request."""
     df = spark.read.parquet(path)
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
-    )
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]))
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
