@@ -1,7 +1,10 @@
 """Approximate aggregates for location spread, close-time quantiles and heavy hitters.
 
-* distinct locations use HyperLogLog++ (``approx_count_distinct``) whose
-  registers merge across tasks, so no group's keys are ever gathered;
+* distinct locations use the DataSketches HLL sketch (``hll_sketch_agg``):
+  sketches merge across tasks, so no group's keys are ever gathered, and a
+  small group keeps an exact list of hashed keys before it switches to
+  registers, so small counts are exact and large ones carry about 0.8 %
+  relative error at lgConfigK 14;
 * quantiles use the Greenwald-Khanna summary of ``percentile_approx``;
 * heavy hitters count each key with a partial (map-side) aggregation, then
   keep keys above the share threshold; exact counts satisfy the error bound
@@ -13,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for HyperLogLog++: 1 %, so a 5 % bound is
-# five standard errors away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: relative standard error about
+# 1.04 / 2**7, so a 5 % bound is six standard errors away.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_locations(keyed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_locations(keyed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per (zip, year_month): exact row count and an estimate of distinct location keys.
 
     ``keyed`` has ``zip``, ``created_date`` and ``location_key``; undated rows
@@ -29,7 +32,7 @@ def approx_distinct_locations(keyed: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     dated = keyed.where(F.col("created_date").isNotNull())
     return dated.groupBy("zip", F.date_format("created_date", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("location_key", rsd).cast("double").alias("distinct_locations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("location_key", lg_k)).cast("double").alias("distinct_locations"),
     )
 
 
