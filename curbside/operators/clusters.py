@@ -21,21 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.session import checkpoint_dir
+from curbside.functions.keys import grid_cell
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 
 MAX_ROUNDS = 64
 
 
 def coordinate_cells(fact: DataFrame) -> DataFrame:
-    """Distinct coordinate keys with their integer grid cells and request counts."""
-    coords = fact.where(F.col("location_key").rlike(r"^-?[0-9.]+,-?[0-9.]+$"))
-    counts = coords.groupBy("location_key").agg(F.count(F.lit(1)).alias("requests"))
-    parts = F.split(F.col("location_key"), ",")
-    return counts.select(
-        F.col("location_key").alias("key"),
-        F.round(parts[0].cast("double") * F.lit(10000.0)).cast("long").alias("cy"),
-        F.round(parts[1].cast("double") * F.lit(10000.0)).cast("long").alias("cx"),
-        "requests",
+    """Distinct coordinate keys with their integer grid cells and request counts.
+
+    Coordinate keys are the keys of rows with both coordinates.  A key's
+    cell is its latitude and longitude times 10,000, rounded, which equals
+    the cleaned coordinates scaled and rounded half to even, so the cell
+    comes from the numbers rather than from parsing the key text.
+    """
+    coords = fact.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    cells = coords.select(
+        "location_key",
+        grid_cell(F.col("latitude")).alias("cy"),
+        grid_cell(F.col("longitude")).alias("cx"),
+    )
+    counts = cells.groupBy("location_key").agg(
+        F.count(F.lit(1)).alias("requests"), F.first("cy").alias("cy"), F.first("cx").alias("cx")
+    )
+    return counts.select(F.col("location_key").alias("key"), "cy", "cx", "requests").where(
+        F.col("cy").isNotNull() & F.col("cx").isNotNull()
     )
 
 
@@ -78,15 +89,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex.
+
+    Edges are stored smaller end first, so that holds exactly when no vertex
+    is both a centre (src) and a leaf (dst) and no leaf has two centres.
+    """
+    ends = edges.select(F.col("src").alias("v"), F.lit(1).alias("as_src"), F.lit(0).alias("as_dst")).unionByName(
+        edges.select(F.col("dst").alias("v"), F.lit(0).alias("as_src"), F.lit(1).alias("as_dst"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.max("as_src").alias("s"), F.sum("as_dst").alias("d"))
+    bad = per_vertex.where(((F.col("s") == 1) & (F.col("d") > 0)) | (F.col("d") > 1))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, component) for every vertex with an edge; component = smallest vertex."""
-    checkpoint_dir(edges.sparkSession)
-    current = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if not changed:
+    """(vertex, component) for every vertex with an edge; component = smallest vertex.
+
+    Each round's edge table is written to the shared work folder, which cuts
+    the lineage (a lost executor replays one round, not all of them).
+    """
+    base = work_dir(edges.sparkSession, "connected_components")
+    current = materialize(edges, f"{base}/round=0")
+    for round_no in range(1, max_rounds + 1):
+        current = materialize(_small_star(_large_star(current)), f"{base}/round={round_no}")
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -2,7 +2,7 @@
 
 All five value dimensions come from ONE grouping-sets aggregation over the
 enriched requests (one scan, one shuffle, partial aggregation per task).
-That small result is checkpointed to the shared checkpoint folder, counted,
+That small result is written once to the shared work folder, counted,
 and each dimension is broadcast into the fact's key-assignment join only
 when its count is under the bound; otherwise the join is shuffled.
 
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curbside.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
-from curbside.session import checkpoint_dir
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 
 CALENDAR_START = "2021-01-01"
 CALENDAR_END = "2026-12-31"
@@ -164,8 +165,9 @@ def reporting_star(
     ``category_map``; values without a mapping are classed ``Other``.
     """
     spark = enriched.sparkSession
-    checkpoint_dir(spark)
-    values = dimension_values(enriched).checkpoint(eager=True)
+    # One pass over the requests; the written copy cuts the lineage, so the
+    # size check and the five dimension joins read a few kilobytes.
+    values = materialize(dimension_values(enriched).coalesce(1), work_dir(spark, "dimension_values"))
     sizes = {r["dimension"]: r["n"] for r in values.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def of(name: str) -> DataFrame:

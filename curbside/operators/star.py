@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.keys import category_key, location_key
+from curbside.functions.keys import category_key, round_half_even, shortest_decimal
+from curbside.functions.text import normalize_address
 from curbside.sources.tables import INPUT_ORDER
 
 FACT_COLUMNS = (
@@ -42,13 +43,24 @@ LOCATION_COLUMNS = (
 
 
 def with_keys(clean: DataFrame) -> DataFrame:
-    """Add ``location_key`` and ``category_key`` to cleaned rows."""
-    return clean.withColumns(
+    """Add ``location_key`` and ``category_key`` to cleaned rows.
+
+    The rounded coordinates get their own projection first: the key
+    formatting refers to each several times, and keeping them as columns
+    keeps the generated code small instead of repeating the rounding.
+    """
+    rounded = clean.withColumns(
+        {"_lat4": round_half_even(F.col("latitude"), 4), "_lon4": round_half_even(F.col("longitude"), 4)}
+    )
+    coords = F.concat(shortest_decimal(F.col("_lat4")), F.lit(","), shortest_decimal(F.col("_lon4")))
+    has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    keyed = rounded.withColumns(
         {
-            "location_key": location_key(F.col("location"), F.col("latitude"), F.col("longitude")),
+            "location_key": F.coalesce(F.when(has_point, coords), normalize_address(F.col("location"))),
             "category_key": category_key(F.col("violation_location"), F.col("dump_description")),
         }
     )
+    return keyed.drop("_lat4", "_lon4")
 
 
 def fact_requests(clean: DataFrame) -> DataFrame:

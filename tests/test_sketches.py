@@ -105,7 +105,12 @@ def test_site_clusters_match_union_find(spark, data_root):
 
 def test_components_on_a_long_chain(spark):
     # A 200-key diagonal chain: one cluster, found in a few rounds.
-    keys = [(f"{45 + i / 10000:.4f},{-121 - i / 10000:.4f}",) for i in range(200)]
-    fact = spark.createDataFrame(keys, "location_key string")
+    rows = [(45 + i / 10000, -121 - i / 10000) for i in range(200)]
+    fact = with_keys(
+        spark.createDataFrame(rows, "latitude double, longitude double").withColumns(
+            {"location": F.lit("x"), "violation_location": F.lit("Alley"), "dump_description": F.lit("Tires")}
+        )
+    )
+    keys = [r[0] for r in fact.select("location_key").collect()]
     got = clusters.repeat_site_clusters(fact).collect()
-    assert len(got) == 1 and got[0]["n_keys"] == 200 and got[0]["cluster_id"] == min(k[0] for k in keys)
+    assert len(got) == 1 and got[0]["n_keys"] == 200 and got[0]["cluster_id"] == min(keys)
