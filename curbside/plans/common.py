@@ -2,16 +2,28 @@
 
 ``data_dir`` holds one Parquet table per name (``dumping_requests``,
 ``request_feed``, ``boundary_zones``, ``category_map``).
+
+Cleaning (text rules) and the polygon join are the CPU-heavy part of every
+job.  ``prepared`` runs them once per version of the inputs and writes the
+typed, ZIP-imputed requests to the shared checkpoint folder, keyed by a
+fingerprint of the input files (paths, sizes, modification times); later
+jobs over the same inputs read that table.  New or changed input files give
+a new fingerprint and a fresh build.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators.cleaning import clean_requests
+from curbside.operators.cleaning import CLEAN_COLUMNS, clean_requests
 from curbside.operators.reporting import ReportingStar, reporting_star
 from curbside.operators.spatial import impute_zip
+from curbside.session import checkpoint_dir
 from curbside.sources.tables import (
+    INPUT_ORDER,
     read_boundaries,
     read_category_map,
     read_feed,
@@ -19,13 +31,62 @@ from curbside.sources.tables import (
     table_path,
 )
 
+# Bumped whenever the prepared table's rules or columns change.
+PREPARED_VERSION = "1"
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of every file under ``paths``: name, size and modification time."""
+    digest = hashlib.sha256(PREPARED_VERSION.encode())
+    for path in paths:
+        p, fs = _hadoop_fs(spark, path)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:32]
+
 
 def raw_requests(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
     return read_requests_table(spark, data_dir, with_order=with_order)
 
 
+def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned requests with input order and imputed ZIP, built once per input version.
+
+    The build writes to a unique folder and then renames it into place, so
+    concurrent jobs never read a half-written table; if another job won the
+    race its copy is used.
+    """
+    inputs = [table_path(data_dir, "dumping_requests"), table_path(data_dir, "boundary_zones")]
+    target = f"{checkpoint_dir(spark)}/curbside/prepared/{fingerprint(spark, inputs)}"
+    path, fs = _hadoop_fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        staging = f"{target}-{uuid.uuid4().hex}"
+        clean = clean_requests(raw_requests(spark, data_dir, with_order=True))
+        impute_zip(clean, zones(spark, data_dir)).write.mode("overwrite").parquet(staging)
+        moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path)
+        if not moved:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    return spark.read.parquet(target)
+
+
 def cleaned(spark: SparkSession, data_dir: str, with_order: bool = False, fill_unknown: bool = True) -> DataFrame:
-    return clean_requests(raw_requests(spark, data_dir, with_order), fill_unknown=fill_unknown)
+    """The cleaned request table (``fill_unknown=False`` keeps nulls unfilled)."""
+    if not fill_unknown:
+        return clean_requests(raw_requests(spark, data_dir, with_order), fill_unknown=False)
+    cols = list(CLEAN_COLUMNS) + ([INPUT_ORDER] if with_order else [])
+    return prepared(spark, data_dir).select(*cols)
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +103,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned requests with the polygon-imputed ``zip``."""
-    return impute_zip(cleaned(spark, data_dir), zones(spark, data_dir))
+    return prepared(spark, data_dir).drop(INPUT_ORDER)
 
 
 def star(spark: SparkSession, data_dir: str) -> ReportingStar:
