@@ -26,10 +26,17 @@ def _dated(star: ReportingStar) -> DataFrame:
     return star.wide.where(F.col("CreatedDateOnly").isNotNull())
 
 
-def weekly_by_region(star: ReportingStar) -> tuple[DataFrame, dt.date, dt.date]:
-    """Gap-free weekly counts per region, with the first and last week."""
+def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple[DataFrame, dt.date, dt.date]:
+    """Gap-free weekly counts per region, with the first and last week.
+
+    With ``as_of``, only requests filed before that date count (for
+    back-testing a forecast against weeks it has not seen).
+    """
     wk = F.date_trunc("week", F.col("CreatedDateOnly")).cast("date")
-    weekly = _dated(star).groupBy(F.col("Region").alias("region"), wk.alias("week_start")).agg(
+    history = _dated(star)
+    if as_of is not None:
+        history = history.where(F.col("CreatedDateOnly") < F.lit(as_of))
+    weekly = history.groupBy(F.col("Region").alias("region"), wk.alias("week_start")).agg(
         F.count(F.lit(1)).alias("requests")
     )
     lo, hi = weekly.agg(F.min("week_start"), F.max("week_start")).first()
@@ -44,9 +51,15 @@ def weekly_by_region(star: ReportingStar) -> tuple[DataFrame, dt.date, dt.date]:
     return filled, lo, hi
 
 
-def volume_forecast(star: ReportingStar, horizon: int = 8, level_weeks: int = 8) -> DataFrame:
-    """Forecast weekly requests per region for the ``horizon`` weeks after the data."""
-    weekly, lo, hi = weekly_by_region(star)
+def volume_forecast(
+    star: ReportingStar, horizon: int = 8, level_weeks: int = 8, as_of: dt.date | None = None
+) -> DataFrame:
+    """Forecast weekly requests per region for the ``horizon`` weeks after the data.
+
+    ``as_of`` limits the history to requests filed before that date; the
+    forecast then covers the weeks following the last week of that history.
+    """
+    weekly, lo, hi = weekly_by_region(star, as_of)
     if hi is None:
         return star.wide.sparkSession.createDataFrame(
             [], "region string, week_start date, horizon int, forecast double, level double, seasonal_index double"

@@ -185,9 +185,7 @@ def dashboard_extract(spark: SparkSession, data_dir: str, output: str | None = N
         source=s.source,
         wide=wide,
     )
-    rows = []
-    for page, tables in DASHBOARD_PAGES.items():
-        built = {name: fn(frozen) for name, fn in tables.items()}
-        for name, n in write_parquet_tables(built, f"{out}/{page}").items():
-            rows.append((page, name, n))
+    built = {f"{page}/{name}": fn(frozen) for page, tables in DASHBOARD_PAGES.items() for name, fn in tables.items()}
+    counts = write_parquet_tables(built, out)
+    rows = [(key.split("/")[0], key.split("/")[1], n) for key, n in counts.items()]
     return spark.createDataFrame(rows, PAGE_ROWS)

@@ -7,9 +7,15 @@ pass over the data is needed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Tables written at the same time.  Each write is its own Spark job; small
+# tables leave most cores idle, so a few run side by side.
+CONCURRENT_WRITES = 4
+
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
     """Write ``df`` to ``path`` and return the number of rows written."""
@@ -23,16 +29,24 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     return int(obs.get["rows"])
 
 
+def write_tables(
+    tables: dict[str, DataFrame], directory: str, fmt: str, mode: str = "overwrite", workers: int = CONCURRENT_WRITES
+) -> dict[str, int]:
+    """Write each table under ``directory/<name>``; returns rows written per table."""
+    base = directory.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(write_counted, df, f"{base}/{name}", fmt, mode) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_csv_tables(tables: dict[str, DataFrame], directory: str, mode: str = "overwrite") -> dict[str, int]:
     """Write each table as headed CSV under ``directory/<name>``; nulls are empty fields."""
-    base = directory.rstrip("/")
-    return {name: write_counted(df, f"{base}/{name}", "csv", mode) for name, df in tables.items()}
+    return write_tables(tables, directory, "csv", mode)
 
 
 def write_parquet_tables(tables: dict[str, DataFrame], directory: str, mode: str = "overwrite") -> dict[str, int]:
     """Write each table as Parquet under ``directory/<name>``."""
-    base = directory.rstrip("/")
-    return {name: write_counted(df, f"{base}/{name}", "parquet", mode) for name, df in tables.items()}
+    return write_tables(tables, directory, "parquet", mode)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
