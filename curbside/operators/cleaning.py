@@ -144,3 +144,18 @@ def clean_requests(
     out = [derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_COLUMNS]
     kept = [] if drop_sparse else ["community_reporting_area"]
     return stage2.select(*out, *kept, *extra)
+
+
+def drop_sparse_columns(df: DataFrame, threshold: float | None = None, names: tuple[str, ...] = SPARSE_COLUMNS) -> DataFrame:
+    """Drop columns too sparse to use.
+
+    Without ``threshold`` the fixed ``names`` are dropped (if present).  With
+    it, every column whose null share exceeds ``threshold`` (0-1) is dropped;
+    the shares come from one aggregate pass (a single small row to the
+    driver).
+    """
+    if threshold is None:
+        return df.drop(*[c for c in names if c in df.columns])
+    shares = df.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in df.columns]).first()
+    sparse = [c for c in df.columns if shares[c] is not None and shares[c] > threshold]
+    return df.drop(*sparse)

@@ -9,6 +9,9 @@ caller's grouping.  Windows run only over small aggregated results
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -153,3 +156,96 @@ def ytd_vs_prior_year(star: ReportingStar) -> DataFrame:
     p = F.col("prior_ytd")
     change = F.when(p > 0, (F.coalesce(F.col("ytd"), F.lit(0)) - p).cast("double") / p)
     return joined.select("Date", "ytd", "prior_ytd", change.alias("change"))
+
+
+# ------------------------------------------------- measures in a filter context --
+
+
+@dataclass(frozen=True)
+class Measure:
+    """An aggregate over the wide fact and the columns whose filters it replaces."""
+
+    value: Callable[[], Column]
+    replaces: tuple[str, ...] = ()
+
+
+def standard_measures(base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> dict[str, Measure]:
+    """The reporting measures, by name."""
+    n = F.col("RequestCount")
+    return {
+        "total_requests": Measure(lambda: F.sum(n).cast("long")),
+        "requests_baseline_year": Measure(lambda: year_total(base_year).cast("long"), ("Year",)),
+        "requests_comparison_year": Measure(lambda: year_total(current_year).cast("long"), ("Year",)),
+        "bulk_item_requests": Measure(
+            lambda: F.sum(F.when(F.col("ViolationType") == "Bulk Items", n)).cast("long"), ("ViolationType",)
+        ),
+        "hazmat_requests": Measure(
+            lambda: F.sum(F.when(F.col("TypeCategory") == "Hazardous", n)).cast("long"), ("TypeCategory",)
+        ),
+    }
+
+
+# Measures computed from other measures after aggregation.
+DERIVED = {
+    "period_change": (
+        ("requests_baseline_year", "requests_comparison_year"),
+        lambda: change_ratio(F.col("requests_baseline_year"), F.col("requests_comparison_year")),
+    ),
+    "sufficient_baseline": (("requests_baseline_year",), lambda: baseline_flag(F.col("requests_baseline_year"))),
+}
+
+
+def evaluate(
+    star: ReportingStar,
+    names: list[str],
+    by: list[str] | None = None,
+    where: dict[str, Callable[[Column], Column]] | None = None,
+    measures: dict[str, Measure] | None = None,
+) -> DataFrame:
+    """Evaluate measures per group of ``by`` under the filters in ``where``.
+
+    ``where`` maps a column of the wide fact (or ``Year``) to a predicate
+    builder.  A measure's own filter replaces the caller's filter on the same
+    column and keeps the others: the baseline-year total ignores a year
+    filter but honours a region filter.  Rows are the ``by`` groups present
+    under all filters; every measure group is one aggregation (map-side
+    combined) and joins back to those rows on the ``by`` columns, null
+    groups matching null groups.
+    """
+    by = list(by or [])
+    where = dict(where or {})
+    catalog = measures or standard_measures()
+    wanted = list(dict.fromkeys(b for name in names for b in (DERIVED[name][0] if name in DERIVED else (name,))))
+    wide = star.wide.withColumn("Year", filing_year())
+
+    def filtered(skip: tuple[str, ...]) -> DataFrame:
+        df = wide
+        for col, predicate in where.items():
+            if col not in skip:
+                df = df.where(predicate(F.col(col)))
+        return df
+
+    rows = filtered(()).select(*by).distinct() if by else filtered(()).agg(F.count(F.lit(1)).alias("_rows"))
+    # A measure whose own filters replace every grouping column has one value
+    # for all rows; it joins on this constant column (a one-row build side).
+    rows = rows.withColumn("_one", F.lit(1))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for name in wanted:
+        groups.setdefault(tuple(sorted(catalog[name].replaces)), []).append(name)
+    out = rows
+    for replaced, members in groups.items():
+        keys = [b for b in by if b not in replaced]
+        agg = filtered(replaced).groupBy(*keys).agg(*[catalog[m].value().alias(m) for m in members])
+        if keys:
+            renamed = agg.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *members)
+            cond = None
+            for k in keys:
+                c = out[k].eqNullSafe(renamed[f"_k_{k}"])
+                cond = c if cond is None else cond & c
+            out = out.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+        else:
+            out = out.join(F.broadcast(agg.withColumn("_one", F.lit(1))), "_one", "left")
+    for name in names:
+        if name in DERIVED:
+            out = out.withColumn(name, DERIVED[name][1]())
+    return out.select(*by, *names)

@@ -148,3 +148,31 @@ def test_cleaning_keeps_rows_and_is_partition_independent(spark, data_root):
     b = clean_requests(raw.repartition(13))
     assert a.count() == raw.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_scan_matches_parquet(spark, data_root, scratch_dir):
+    from curbside.sources.tables import read_raw_requests
+
+    data_dir = f"{data_root}/odd"
+    parquet = read_raw_requests(spark, f"{data_dir}/dumping_requests.parquet")
+    # Export with portal-style headers, then read back as text.
+    headers = {c: c.replace("_", " ").title() for c in parquet.columns}
+    headers["violation_location"] = "Where is the Illegal Dumping Violation located?"
+    headers["dump_description"] = "Choose a description of the Illegal Dumping"
+    headers["latitude_longitude"] = "Latitude/Longitude"
+    exported = parquet.select(*[F.col(c).alias(h) for c, h in headers.items()])
+    exported.write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/raw_csv")
+    back = read_raw_requests(spark, f"{scratch_dir}/raw_csv", fmt="csv")
+    assert back.columns == parquet.columns
+    # CSV cannot tell an empty field from a missing one; cleaning treats both as null.
+    a = clean_requests(parquet)
+    b = clean_requests(back)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_drop_sparse_columns(spark):
+    from curbside.operators.cleaning import drop_sparse_columns
+
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None), (3, 5, None), (4, None, "b")], "a int, b int, c string")
+    assert drop_sparse_columns(df, threshold=0.6).columns == ["a", "c"]
+    assert drop_sparse_columns(df.withColumnRenamed("c", "community_reporting_area")).columns == ["a", "b"]

@@ -146,3 +146,35 @@ def test_drilldown_levels_sum(spark, data_root):
         by_level[r["level"]] = by_level.get(r["level"], 0) + r["requests"]
     assert len({by_level[k] for k in (0, 1, 2, 3)}) == 1
     assert by_level[3] == star.wide.count()
+
+
+def test_measure_filter_replaces_only_its_own_column(spark):
+    rows = (
+        in_year(2022, 5, Region="NORTH")
+        + in_year(2022, 2, Region="SOUTH")
+        + in_year(2024, 3, Region="NORTH")
+        + in_year(2025, 4, Region="NORTH", ViolationType="Bulk Items")
+        + in_year(2024, 1, Region="EAST")
+    )
+    star = make_star(spark, rows)
+    out = measures.evaluate(
+        star,
+        ["total_requests", "requests_baseline_year", "bulk_item_requests", "period_change"],
+        by=["Region"],
+        where={"Year": lambda c: c == 2024, "ViolationType": lambda c: c != "Bulk Items"},
+    )
+    got = {r["Region"]: r.asDict() for r in out.collect()}
+    # Regions with rows under both filters; the year total ignores the year filter.
+    assert set(got) == {"NORTH", "EAST"}
+    assert got["NORTH"]["total_requests"] == 3 and got["NORTH"]["requests_baseline_year"] == 5
+    assert got["EAST"]["requests_baseline_year"] is None
+    # The bulk measure ignores the filter on its own column but keeps the year filter.
+    assert got["NORTH"]["bulk_item_requests"] is None
+    assert got["NORTH"]["period_change"] == -1.0
+
+
+def test_measure_without_grouping(spark):
+    rows = in_year(2022, 4) + in_year(2025, 9)
+    out = measures.evaluate(make_star(spark, rows), ["total_requests", "period_change"], where={"Year": lambda c: c == 2025})
+    r = out.first()
+    assert r["total_requests"] == 9 and r["period_change"] == 1.25
