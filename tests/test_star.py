@@ -16,6 +16,7 @@ from curbside.sources.tables import INPUT_ORDER, RAW_COLUMNS, read_requests_tabl
 
 
 def raw_frame(spark, rows, with_order=True):
+    """Raw export rows made up for the test, with an explicit input order."""
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", pos long")
     if with_order:
         df = df.withColumn(INPUT_ORDER, F.struct(F.lit("f").alias("file"), F.col("pos").alias("row")))
