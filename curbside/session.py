@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC so that timestamp_ntz formatting
 # never meets a daylight-saving gap, AQE for runtime coalescing and skew
-# splitting, Arrow for the few pandas steps.
+# splitting, Arrow for the few pandas steps, and RocksDB for streaming state
+# (per-request state lives off the JVM heap and checkpoints incrementally).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -66,6 +66,15 @@ def version_key() -> F.Column:
     return F.sha2(content, 256)
 
 
+def hour_start(ts: F.Column) -> F.Column:
+    """Start of the hour of a timestamp_ntz, built from its own fields.
+
+    ``date_trunc`` would pass through the session time zone, which shifts
+    hours in zones with half-hour offsets or daylight-saving gaps.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     """Rows written by epochs before ``epoch`` (None before the first write)."""
     try:
@@ -118,7 +127,7 @@ def process_versions(micro: DataFrame, epoch: int, base: str, lateness: str = LA
     late = F.coalesce(F.col("updated_at") < F.col("watermark"), F.lit(False))
     hourly = (
         versions.join(marks.select(F.col("batch_id").alias("first_batch_id"), "watermark"), "first_batch_id")
-        .groupBy(F.date_trunc("hour", F.col("updated_at")).cast("timestamp_ntz").alias("window_start"))
+        .groupBy(hour_start(F.col("updated_at")).alias("window_start"))
         .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
     )
     _write_epoch(hourly, f"{base}/hourly", epoch)
