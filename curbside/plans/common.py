@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,26 @@ from curbside.sources.tables import (
     table_path,
 )
 
-# Bumped whenever the prepared table's rules or columns change.
-PREPARED_VERSION = "1"
+# Source files whose rules shape the prepared table: any edit to them
+# changes the fingerprint, so a table built by older code is never reused.
+_PREPARED_SOURCES = (
+    "functions/text.py",
+    "functions/parse.py",
+    "functions/keys.py",
+    "functions/geometry.py",
+    "operators/cleaning.py",
+    "operators/spatial.py",
+    "sources/tables.py",
+    "plans/common.py",
+)
+
+
+def _code_digest() -> str:
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for rel in _PREPARED_SOURCES:
+        digest.update((root / rel).read_bytes())
+    return digest.hexdigest()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -42,8 +61,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of every file under ``paths``: name, size and modification time."""
-    digest = hashlib.sha256(PREPARED_VERSION.encode())
+    """Digest of the preparing code and of every file under ``paths``.
+
+    Files contribute name, size and modification time.
+    """
+    digest = hashlib.sha256(_code_digest().encode())
     for path in paths:
         p, fs = _hadoop_fs(spark, path)
         files = fs.listFiles(p, True)
