@@ -2,7 +2,7 @@
 
 All five value dimensions come from ONE grouping-sets aggregation over the
 enriched requests (one scan, one shuffle, partial aggregation per task).
-That small result is written once to the shared work folder, counted,
+That small result is written once to the shared work folder (counted on the way),
 and each dimension is broadcast into the fact's key-assignment join only
 when its count is under the bound; otherwise the join is shuffled.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -167,8 +167,14 @@ def reporting_star(
     spark = enriched.sparkSession
     # One pass over the requests; the written copy cuts the lineage, so the
     # size check and the five dimension joins read a few kilobytes.
-    values = materialize(dimension_values(enriched).coalesce(1), work_dir(spark, "dimension_values"))
-    sizes = {r["dimension"]: r["n"] for r in values.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Row counts per dimension come from ``observe`` on that write: the size
+    # check needs no extra job.
+    obs = Observation()
+    counted = dimension_values(enriched).coalesce(1).observe(
+        obs, *[F.count_if(F.col("dimension") == name).alias(name) for name in _DIM_SETS]
+    )
+    values = materialize(counted, work_dir(spark, "dimension_values"))
+    sizes = {name: int(obs.get[name]) for name in _DIM_SETS}
 
     def of(name: str) -> DataFrame:
         return values.where(F.col("dimension") == name)
