@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators.cleaning import CLEAN_COLUMNS, clean_requests
 from curbside.operators.reporting import ReportingStar, reporting_star
 from curbside.operators.spatial import impute_zip
+from curbside.operators.star import with_keys
 from curbside.session import checkpoint_dir
 from curbside.sources.tables import (
     INPUT_ORDER,
@@ -41,6 +42,7 @@ _PREPARED_SOURCES = (
     "functions/geometry.py",
     "operators/cleaning.py",
     "operators/spatial.py",
+    "operators/star.py",
     "sources/tables.py",
     "plans/common.py",
 )
@@ -96,7 +98,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
         staging = f"{target}-{uuid.uuid4().hex}"
         clean = clean_requests(raw_requests(spark, data_dir, with_order=True))
-        impute_zip(clean, zones(spark, data_dir)).write.mode("overwrite").parquet(staging)
+        with_keys(impute_zip(clean, zones(spark, data_dir))).write.mode("overwrite").parquet(staging)
         moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path)
         if not moved:
             fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
@@ -111,6 +113,12 @@ def cleaned(spark: SparkSession, data_dir: str, with_order: bool = False, fill_u
     return prepared(spark, data_dir).select(*cols)
 
 
+def keyed(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
+    """Cleaned requests with their location and category keys (read, not recomputed)."""
+    cols = list(CLEAN_COLUMNS) + ["location_key", "category_key"] + ([INPUT_ORDER] if with_order else [])
+    return prepared(spark, data_dir).select(*cols)
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_boundaries(spark, table_path(data_dir, "boundary_zones"))
 
@@ -124,7 +132,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned requests with the polygon-imputed ``zip``."""
+    """Cleaned requests with the polygon-imputed ``zip`` (and the natural keys)."""
     return prepared(spark, data_dir).drop(INPUT_ORDER)
 
 

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import clusters, forecast, sketches
-from curbside.operators.star import with_keys
 from curbside.plans import common
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct dump locations per imputed ZIP and month."""
-    keyed = with_keys(common.enriched(spark, data_dir)).withColumn("created_date", F.to_date("created_ts"))
+    keyed = common.enriched(spark, data_dir).withColumn("created_date", F.to_date("created_ts"))
     return sketches.approx_distinct_locations(keyed)
 
 
 def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location keys holding the largest shares of all requests."""
-    return sketches.heavy_hitters(with_keys(common.cleaned(spark, data_dir)))
+    return sketches.heavy_hitters(common.keyed(spark, data_dir))
 
 
 def repeat_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of adjacent coordinate location keys with their request totals."""
-    return clusters.repeat_site_clusters(with_keys(common.cleaned(spark, data_dir)))
+    return clusters.repeat_site_clusters(common.keyed(spark, data_dir))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
