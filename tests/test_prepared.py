@@ -1,0 +1,27 @@
+"""The shared prepared table: reused for unchanged inputs, rebuilt for changed ones."""
+
+from __future__ import annotations
+
+import os
+import shutil
+
+from curbside.plans import common
+
+
+def test_prepared_reused_and_invalidated(spark, data_root, scratch_dir):
+    data_dir = os.path.join(scratch_dir, "tables")
+    os.makedirs(data_dir)
+    for name in ("dumping_requests", "boundary_zones", "category_map"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", data_dir)
+    inputs = [f"{data_dir}/dumping_requests.parquet", f"{data_dir}/boundary_zones.parquet"]
+    first = common.fingerprint(spark, inputs)
+    assert common.fingerprint(spark, inputs) == first
+    a = common.prepared(spark, data_dir)
+    b = common.prepared(spark, data_dir)
+    assert a.inputFiles() == b.inputFiles()
+    # A changed input file (new modification time) gives a new fingerprint.
+    os.utime(f"{data_dir}/dumping_requests.parquet", (1, 1))
+    assert common.fingerprint(spark, inputs) != first
+    c = common.prepared(spark, data_dir)
+    assert c.inputFiles() != a.inputFiles()
+    assert c.count() == a.count()
