@@ -20,14 +20,37 @@ from pyspark.sql import functions as F
 
 from curbside.functions.geometry import polygon_contains_sql
 
-DEFAULT_CELL_DEGREES = 0.01
-# Bound on the broadcast lookup, counted in stored vertices (16 bytes each).
-DEFAULT_MAX_BROADCAST_VERTICES = 8_000_000
+# Bounds on the grid cell size in degrees when it is derived from the data.
+MIN_CELL_DEGREES = 0.0005
+MAX_CELL_DEGREES = 1.0
+# Bound on the broadcast lookup, counted in stored vertices (16 bytes each,
+# plus object overhead once deserialised on an executor).
+DEFAULT_MAX_BROADCAST_VERTICES = 2_000_000
 
 _CX, _CY, _CANDS = "_cell_x", "_cell_y", "_candidates"
 
 
-def zone_lookup(zones: DataFrame, layers: tuple[str, ...], cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def cell_size(zones: DataFrame, layers: tuple[str, ...]) -> float:
+    """Grid cell size: half the median polygon extent, within fixed bounds.
+
+    Cells near the typical polygon size keep each polygon in a handful of
+    cells (little replication) and each cell to a handful of candidates.
+    """
+    outline = F.col("rings")[0]
+    xs = F.transform(outline, lambda p: p["x"])
+    ys = F.transform(outline, lambda p: p["y"])
+    extent = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+    median = (
+        zones.where(F.col("layer").isin(*layers))
+        .agg(F.percentile_approx(extent, 0.5, 1000))
+        .first()[0]
+    )
+    if not median:
+        return MAX_CELL_DEGREES
+    return float(min(MAX_CELL_DEGREES, max(MIN_CELL_DEGREES, median / 2)))
+
+
+def zone_lookup(zones: DataFrame, layers: tuple[str, ...], cell: float) -> DataFrame:
     """Grid lookup: (_cell_x, _cell_y) -> array of candidate polygons of ``layers``."""
     outline = F.col("rings")[0]
     xs = F.transform(outline, lambda p: p["x"])
@@ -90,14 +113,17 @@ def locate(
     lat: str = "latitude",
     lon: str = "longitude",
     when: Column | None = None,
-    cell: float = DEFAULT_CELL_DEGREES,
+    cell: float | None = None,
     max_broadcast_vertices: int = DEFAULT_MAX_BROADCAST_VERTICES,
 ) -> DataFrame:
     """Add ``<layer>_zone`` (containing zone_id or null) for each layer.
 
     Only rows with both coordinates (and ``when``, if given) look up a
     cell; the others join nothing and get nulls.  Row count is unchanged.
+    ``cell`` (degrees) defaults to a size derived from the polygons.
     """
+    if cell is None:
+        cell = cell_size(zones, layers)
     lookup = _lookup_side(zone_lookup(zones, layers, cell), max_broadcast_vertices)
     has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     if when is not None:
