@@ -6,9 +6,10 @@ That small result is written once to the shared work folder (counted on the way)
 and each dimension is broadcast into the fact's key-assignment join only
 when its count is under the bound; otherwise the join is shuffled.
 
-Surrogate keys number the sorted distinct values with ``row_number`` over a
-window.  The window sees only distinct dimension values (tens to thousands
-of rows), never fact rows.
+Surrogate keys number the sorted distinct values with ``row_number``: in
+one window when the measured dimension is small (tens to thousands of
+rows, never fact rows), across tasks with range partitioning and
+per-partition offsets when it is large.
 """
 
 from __future__ import annotations
@@ -94,8 +95,41 @@ def class_map(category_map: DataFrame, dimension: str) -> DataFrame:
     return rows.groupBy("source_value").agg(first.alias("m")).select("source_value", "m.*")
 
 
-def _numbered(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+# Dimensions up to this many rows are numbered in one task; larger ones are
+# numbered across tasks.
+MAX_ROWS_NUMBERED_IN_ONE_TASK = 1_000_000
+
+
+def distributed_row_number(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` without gathering them into one task.
+
+    Rows are range-partitioned on the order (written once, so every step sees
+    one partition assignment), numbered within each partition, and shifted
+    by the row count of all earlier partitions; that offset table has one
+    row per partition and is broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), work_dir(spark, "numbering")
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_pid")
+        .count()
+        .select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    )
+    numbered = local.join(F.broadcast(offsets), "_pid")
+    return numbered.withColumn(key, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+
+
+def _numbered(df: DataFrame, key: str, order: list[str], rows: int | None = None) -> DataFrame:
+    """Surrogate key ``key``: rows numbered 1, 2, ... in ascending ``order``, nulls first."""
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    if rows is not None and rows > MAX_ROWS_NUMBERED_IN_ONE_TASK:
+        return distributed_row_number(df, key, cols)
+    w = Window.orderBy(*cols)
     return df.withColumn(key, F.row_number().over(w).cast("int"))
 
 
@@ -187,6 +221,7 @@ def reporting_star(
         ),
         "GeographyKey",
         ["ZIPCode", "CouncilDistrict", "Region"],
+        sizes.get("geography"),
     ).select("GeographyKey", "ZIPCode", "CouncilDistrict", "Region", F.lit(city).alias("City"), F.lit(state).alias("State"))
 
     def classed(name: str, column: str, value_name: str, mapping: str) -> DataFrame:
@@ -204,6 +239,7 @@ def reporting_star(
         ),
         "CategoryKey",
         ["DumpType"],
+        sizes.get("dump_type"),
     ).select("CategoryKey", "DumpType", "ViolationType", "TypeCategory")
 
     dl = classed("dump_location", "violation_location", "LocationType", "dump_location")
@@ -211,6 +247,7 @@ def reporting_star(
         dl.select("LocationType", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("LocationCategory")),
         "CategoryKey",
         ["LocationType"],
+        sizes.get("dump_location"),
     ).select("CategoryKey", "LocationType", "LocationCategory")
 
     st = classed("status", "status", "Status", "status")
@@ -222,6 +259,7 @@ def reporting_star(
         ),
         "StatusKey",
         ["Status"],
+        sizes.get("status"),
     ).select("StatusKey", "Status", "StatusCategory", "IsClosed")
 
     so = classed("source", "method_received", "Source", "request_source")
@@ -229,6 +267,7 @@ def reporting_star(
         so.select("Source", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("SourceCategory")),
         "IntakeKey",
         ["Source"],
+        sizes.get("source"),
     ).select("IntakeKey", "Source", "SourceCategory")
 
     def side(df: DataFrame, name: str) -> DataFrame:
