@@ -98,7 +98,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
         staging = f"{target}-{uuid.uuid4().hex}"
         clean = clean_requests(raw_requests(spark, data_dir, with_order=True))
-        with_keys(impute_zip(clean, zones(spark, data_dir))).write.mode("overwrite").parquet(staging)
+        with_keys(impute_zip(clean, zones(spark, data_dir))).write.mode("errorifexists").parquet(staging)
         moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path)
         if not moved:
             fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)

@@ -2,7 +2,9 @@
 
 Each table is one directory of part files written by the executors in
 parallel; row counts come from ``observe`` on the write itself, so no second
-pass over the data is needed.
+pass over the data is needed.  Writers never replace an existing folder:
+jobs write into fresh folders, and a caller's folder that already exists
+raises instead of being deleted.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 CONCURRENT_WRITES = 4
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> int:
     """Write ``df`` to ``path`` and return the number of rows written."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -30,7 +32,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
 
 
 def write_tables(
-    tables: dict[str, DataFrame], directory: str, fmt: str, mode: str = "overwrite", workers: int = CONCURRENT_WRITES
+    tables: dict[str, DataFrame], directory: str, fmt: str, mode: str = "errorifexists", workers: int = CONCURRENT_WRITES
 ) -> dict[str, int]:
     """Write each table under ``directory/<name>``; returns rows written per table."""
     base = directory.rstrip("/")
@@ -39,12 +41,12 @@ def write_tables(
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_csv_tables(tables: dict[str, DataFrame], directory: str, mode: str = "overwrite") -> dict[str, int]:
+def write_csv_tables(tables: dict[str, DataFrame], directory: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write each table as headed CSV under ``directory/<name>``; nulls are empty fields."""
     return write_tables(tables, directory, "csv", mode)
 
 
-def write_parquet_tables(tables: dict[str, DataFrame], directory: str, mode: str = "overwrite") -> dict[str, int]:
+def write_parquet_tables(tables: dict[str, DataFrame], directory: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write each table as Parquet under ``directory/<name>``."""
     return write_tables(tables, directory, "parquet", mode)
 
@@ -55,5 +57,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Cuts the lineage at a table on shared storage: later stages read the
     written files, and a lost executor never replays the upstream work.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

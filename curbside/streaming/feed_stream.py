@@ -7,9 +7,10 @@ folder.  Two streaming jobs consume it:
   redelivery adds nothing), a table of per-batch maximum modification
   times, and hourly intake counts that tell on-time versions from versions
   arriving behind the lateness bound.  Each micro-batch is handled in
-  ``foreachBatch``; every output is written under ``epoch=<id>`` and only
-  earlier epochs are read as state, so re-running an epoch after a crash
-  rewrites the same files: nothing is lost or counted twice.
+  ``foreachBatch``; every output is written under ``epoch=<id>/attempt=<id>`` with
+  a commit marker, and only committed attempts of earlier epochs are read
+  as state, so re-running an epoch after a crash adds an equal attempt of
+  which one is read: nothing is lost or counted twice.
 * ``start_status_stream`` is a streaming aggregation: per request, the
   winning version (``max_by`` over updated_at, batch_id, feed_row_id) and
   the number of versions, kept in Spark's checkpointed state store.
@@ -23,6 +24,8 @@ micro-batches, so results do not depend on how triggers group the files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,17 +78,34 @@ def hour_start(ts: F.Column) -> F.Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    """Rows written by epochs before ``epoch`` (None before the first write)."""
+def read_committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the committed attempt of every epoch written under ``path``.
+
+    Each epoch attempt writes to its own folder and then drops a commit
+    marker; a replayed epoch writes a second, equal attempt.  One committed
+    attempt per epoch is read, so a half-written or repeated attempt never
+    counts and nothing has to be deleted.
+    """
     try:
-        df = spark.read.parquet(path)
+        marks = spark.read.option("recursiveFileLookup", "true").json(f"{path}/_commits")
     except Exception:
         return None
-    return df.where(F.col("epoch") < epoch)
+    chosen = marks.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(path)
+    return data.join(broadcast_if_small(chosen), ["epoch", "attempt"], "left_semi")
+
+
+def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    """Committed rows written by epochs before ``epoch`` (None before the first)."""
+    df = read_committed(spark, path)
+    return None if df is None else df.where(F.col("epoch") < epoch)
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{path}/epoch={epoch}/attempt={attempt}")
+    marker = df.sparkSession.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/e{epoch}-{attempt}")
 
 
 def process_versions(micro: DataFrame, epoch: int, base: str, lateness: str = LATENESS) -> None:
@@ -148,7 +168,7 @@ def start_version_stream(
 
 def ingested_versions(spark: SparkSession, base: str) -> DataFrame:
     """The distinct-version table written by the version stream."""
-    return spark.read.parquet(f"{base}/versions").select(
+    return read_committed(spark, f"{base}/versions").select(
         "service_request_number",
         "updated_at",
         "is_deleted",
@@ -163,7 +183,7 @@ def ingested_versions(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_intake(spark: SparkSession, base: str) -> DataFrame:
     """On-time and late version counts per hour of modification time."""
-    parts = spark.read.parquet(f"{base}/hourly")
+    parts = read_committed(spark, f"{base}/hourly")
     return parts.groupBy("window_start").agg(
         F.sum("on_time").cast("long").alias("on_time"), F.sum("late").cast("long").alias("late")
     )
@@ -200,7 +220,7 @@ def start_status_stream(stream: DataFrame, base: str, checkpoint: str, available
 
 def current_status(spark: SparkSession, base: str, with_deleted: bool = False) -> DataFrame:
     """Newest state per request from the update log; tombstoned requests removed."""
-    updates = spark.read.parquet(f"{base}/updates")
+    updates = read_committed(spark, f"{base}/updates")
     newest = updates.groupBy("service_request_number").agg(
         F.max_by(F.struct("w", "versions"), F.col("_epoch")).alias("s")
     )
