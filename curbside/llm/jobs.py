@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import packing, token_counts, token_files
+from curbside.llm import (
+    decontamination,
+    language,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from curbside.session import work_dir
 from curbside.sources.tables import table_path
 
@@ -43,3 +54,62 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 2048 tokens."""
     return token_counts.count_tokens(_table(spark, data_dir), _vocabulary())
+
+
+SHARD_BYTES = 64 << 20
+
+# One document in five, by checksum of its id, is never learned from.
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, with no shard over 64 MB of text."""
+    return sharding.assign_shards(_table(spark, data_dir), SHARD_BYTES)
+
+
+def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality_rules.quality_verdicts(_table(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document; one labelled document in five is held out."""
+    docs = _table(spark, data_dir)
+    model = quality_classifier.fit_quality(docs.where(f"not {HELD_OUT}"), _table(spark, data_dir, "labels").where(f"not {HELD_OUT}"))
+    return quality_classifier.quality_scores(docs, model)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id of its group of near copies."""
+    found = simhash.near_duplicates(_table(spark, data_dir), shingle_words=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = _table(spark, data_dir)
+    model = language.fit_languages(docs.where(f"not {HELD_OUT}"))
+    found = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), language.predicted_language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a ten-word window of a benchmark item, and the items as a digest."""
+    found = decontamination.contamination(_table(spark, data_dir), _table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled documents that are not held out."""
+    docs = _table(spark, data_dir)
+    labels = _table(spark, data_dir, "labels").where(f"not {HELD_OUT}").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
