@@ -18,6 +18,8 @@ which becomes the cluster id.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from curbside.functions.keys import grid_cell
 from curbside.session import work_dir
 from curbside.sources.export import materialize
 
-MAX_ROUNDS = 64
 
 
 def coordinate_cells(fact: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex with an edge; component = smallest vertex.
 
     Each round's edge table is written to the shared work folder, which cuts
@@ -111,12 +112,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     base = work_dir(edges.sparkSession, "connected_components")
     current = materialize(edges, f"{base}/round=0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         current = materialize(_small_star(_large_star(current)), f"{base}/round={round_no}")
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     members = current.select(F.col("dst").alias("vertex"), F.col("src").alias("component"))
     centres = current.select(F.col("src").alias("vertex"), F.col("src").alias("component")).distinct()
     return members.unionByName(centres)

@@ -30,7 +30,8 @@ def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple
     """Gap-free weekly counts per region, with the first and last week.
 
     With ``as_of``, only requests filed before that date count (for
-    back-testing a forecast against weeks it has not seen).
+    back-testing a forecast against weeks it has not seen).  A last week that
+    the history does not reach the end of is left out.
     """
     wk = F.date_trunc("week", F.col("CreatedDateOnly")).cast("date")
     history = _dated(star)
@@ -39,6 +40,9 @@ def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple
     weekly = history.groupBy(F.col("Region").alias("region"), wk.alias("week_start")).agg(
         F.count(F.lit(1)).alias("requests")
     )
+    newest = history.agg(F.max("CreatedDateOnly")).first()[0]
+    if newest is not None:
+        weekly = weekly.where(F.date_add("week_start", 6) <= F.lit(newest))
     lo, hi = weekly.agg(F.min("week_start"), F.max("week_start")).first()
     regions = weekly.select("region").distinct()
     spine = regions.select(

@@ -95,41 +95,27 @@ def class_map(category_map: DataFrame, dimension: str) -> DataFrame:
     return rows.groupBy("source_value").agg(first.alias("m")).select("source_value", "m.*")
 
 
-# Dimensions up to this many rows are numbered in one task; larger ones are
-# numbered across tasks.
-MAX_ROWS_NUMBERED_IN_ONE_TASK = 1_000_000
+# Columns of the enriched requests that the star is built from.
+FACT_SOURCE_COLUMNS = (
+    "service_request_number",
+    "created_ts",
+    "zip",
+    "council_district",
+    "police_precinct",
+    "dump_description",
+    "violation_location",
+    "status",
+    "method_received",
+)
 
 
-def distributed_row_number(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` without gathering them into one task.
+def _numbered(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Surrogate key ``key``: rows numbered 1, 2, ... in ascending ``order``, nulls first.
 
-    Rows are range-partitioned on the order (written once, so every step sees
-    one partition assignment), numbered within each partition, and shifted
-    by the row count of all earlier partitions; that offset table has one
-    row per partition and is broadcast.
+    The rows are distinct class values and zone combinations, whose number
+    does not grow with the requests.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
-        df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), work_dir(spark, "numbering")
-    )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_pid")
-        .count()
-        .select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    )
-    numbered = local.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(key, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
-
-
-def _numbered(df: DataFrame, key: str, order: list[str], rows: int | None = None) -> DataFrame:
-    """Surrogate key ``key``: rows numbered 1, 2, ... in ascending ``order``, nulls first."""
-    cols = [F.col(c).asc_nulls_first() for c in order]
-    if rows is not None and rows > MAX_ROWS_NUMBERED_IN_ONE_TASK:
-        return distributed_row_number(df, key, cols)
-    w = Window.orderBy(*cols)
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return df.withColumn(key, F.row_number().over(w).cast("int"))
 
 
@@ -204,7 +190,7 @@ def reporting_star(
     # Row counts per dimension come from ``observe`` on that write: the size
     # check needs no extra job.
     obs = Observation()
-    counted = dimension_values(enriched).coalesce(1).observe(
+    counted = dimension_values(enriched).observe(
         obs, *[F.count_if(F.col("dimension") == name).alias(name) for name in _DIM_SETS]
     )
     values = materialize(counted, work_dir(spark, "dimension_values"))
@@ -221,7 +207,6 @@ def reporting_star(
         ),
         "GeographyKey",
         ["ZIPCode", "CouncilDistrict", "Region"],
-        sizes.get("geography"),
     ).select("GeographyKey", "ZIPCode", "CouncilDistrict", "Region", F.lit(city).alias("City"), F.lit(state).alias("State"))
 
     def classed(name: str, column: str, value_name: str, mapping: str) -> DataFrame:
@@ -239,7 +224,6 @@ def reporting_star(
         ),
         "CategoryKey",
         ["DumpType"],
-        sizes.get("dump_type"),
     ).select("CategoryKey", "DumpType", "ViolationType", "TypeCategory")
 
     dl = classed("dump_location", "violation_location", "LocationType", "dump_location")
@@ -247,7 +231,6 @@ def reporting_star(
         dl.select("LocationType", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("LocationCategory")),
         "CategoryKey",
         ["LocationType"],
-        sizes.get("dump_location"),
     ).select("CategoryKey", "LocationType", "LocationCategory")
 
     st = classed("status", "status", "Status", "status")
@@ -259,7 +242,6 @@ def reporting_star(
         ),
         "StatusKey",
         ["Status"],
-        sizes.get("status"),
     ).select("StatusKey", "Status", "StatusCategory", "IsClosed")
 
     so = classed("source", "method_received", "Source", "request_source")
@@ -267,7 +249,6 @@ def reporting_star(
         so.select("Source", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("SourceCategory")),
         "IntakeKey",
         ["Source"],
-        sizes.get("source"),
     ).select("IntakeKey", "Source", "SourceCategory")
 
     def side(df: DataFrame, name: str) -> DataFrame:

@@ -185,13 +185,13 @@ def impute_district_precinct(clean_unfilled: DataFrame, zones: DataFrame, **kw)
     def source(given: Column, zone: Column) -> Column:
         return F.when(given.isNotNull(), "given").when(zone.isNotNull(), "imputed").otherwise("missing")
 
-    return located.select(
-        "service_request_number",
-        F.coalesce(F.col("council_district"), district_zone).alias("council_district"),
-        source(F.col("council_district"), district_zone).alias("district_source"),
-        F.coalesce(F.col("police_precinct"), pz).alias("police_precinct"),
-        source(F.col("police_precinct"), pz).alias("precinct_source"),
-    )
+    filled = {
+        "council_district": F.coalesce(F.col("council_district"), district_zone),
+        "district_source": source(F.col("council_district"), district_zone),
+        "police_precinct": F.coalesce(F.col("police_precinct"), pz),
+        "precinct_source": source(F.col("police_precinct"), pz),
+    }
+    return located.withColumns(filled).drop("council_district_zone", "police_precinct_zone")
 
 
 def points_outside_zones(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:

@@ -45,10 +45,8 @@ LOCATION_COLUMNS = (
 def with_keys(clean: DataFrame) -> DataFrame:
     """Add ``location_key`` and ``category_key`` to cleaned rows.
 
-    Rows that already carry both keys (the shared prepared table) are
-    returned as they are.  The rounded coordinates get their own projection
-    first: the key
-    formatting refers to each several times, and keeping them as columns
+    Rows that already carry both keys are returned as they are.  The rounded
+    coordinates get their own projection first: the key formatting refers to each several times, and keeping them as columns
     keeps the generated code small instead of repeating the rounding.
     """
     if {"location_key", "category_key"} <= set(clean.columns):

@@ -1,29 +1,20 @@
 """Loaders shared by the jobs: raw tables, cleaned and enriched requests, the star.
 
 ``data_dir`` holds one Parquet table per name (``dumping_requests``,
-``request_feed``, ``boundary_zones``, ``category_map``).
-
-Cleaning (text rules) and the polygon join are the CPU-heavy part of every
-job.  ``prepared`` runs them once per version of the inputs and writes the
-typed, ZIP-imputed requests to the shared checkpoint folder, keyed by a
-fingerprint of the input files (paths, sizes, modification times); later
-jobs over the same inputs read that table.  New or changed input files give
-a new fingerprint and a fresh build.
+``request_feed``, ``boundary_zones``, ``category_map``).  Every job reads only
+the tables it needs and cleans them itself; nothing is kept between jobs.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.cleaning import CLEAN_COLUMNS, clean_requests
-from curbside.operators.reporting import ReportingStar, reporting_star
+from curbside.operators.reporting import FACT_SOURCE_COLUMNS, ReportingStar, reporting_star
 from curbside.operators.spatial import impute_zip
 from curbside.operators.star import with_keys
-from curbside.session import checkpoint_dir
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 from curbside.sources.tables import (
     INPUT_ORDER,
     read_boundaries,
@@ -33,90 +24,20 @@ from curbside.sources.tables import (
     table_path,
 )
 
-# Source files whose rules shape the prepared table: any edit to them
-# changes the fingerprint, so a table built by older code is never reused.
-_PREPARED_SOURCES = (
-    "functions/text.py",
-    "functions/parse.py",
-    "functions/keys.py",
-    "functions/geometry.py",
-    "operators/cleaning.py",
-    "operators/spatial.py",
-    "operators/star.py",
-    "sources/tables.py",
-    "plans/common.py",
-)
-
-
-def _code_digest() -> str:
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256()
-    for rel in _PREPARED_SOURCES:
-        digest.update((root / rel).read_bytes())
-    return digest.hexdigest()
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the preparing code and of every file under ``paths``.
-
-    Files contribute name, size and modification time.
-    """
-    digest = hashlib.sha256(_code_digest().encode())
-    for path in paths:
-        p, fs = _hadoop_fs(spark, path)
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:32]
-
 
 def raw_requests(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
     return read_requests_table(spark, data_dir, with_order=with_order)
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned requests with input order and imputed ZIP, built once per input version.
-
-    The build writes to a unique folder and then renames it into place, so
-    concurrent jobs never read a half-written table; if another job won the
-    race its copy is used.
-    """
-    inputs = [table_path(data_dir, "dumping_requests"), table_path(data_dir, "boundary_zones")]
-    target = f"{checkpoint_dir(spark)}/curbside/prepared/{fingerprint(spark, inputs)}"
-    path, fs = _hadoop_fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-        staging = f"{target}-{uuid.uuid4().hex}"
-        clean = clean_requests(raw_requests(spark, data_dir, with_order=True))
-        with_keys(impute_zip(clean, zones(spark, data_dir))).write.mode("errorifexists").parquet(staging)
-        moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path)
-        if not moved:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return spark.read.parquet(target)
-
-
 def cleaned(spark: SparkSession, data_dir: str, with_order: bool = False, fill_unknown: bool = True) -> DataFrame:
     """The cleaned request table (``fill_unknown=False`` keeps nulls unfilled)."""
-    if not fill_unknown:
-        return clean_requests(raw_requests(spark, data_dir, with_order), fill_unknown=False)
     cols = list(CLEAN_COLUMNS) + ([INPUT_ORDER] if with_order else [])
-    return prepared(spark, data_dir).select(*cols)
+    return clean_requests(raw_requests(spark, data_dir, with_order), fill_unknown=fill_unknown).select(*cols)
 
 
 def keyed(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
-    """Cleaned requests with their location and category keys (read, not recomputed)."""
-    cols = list(CLEAN_COLUMNS) + ["location_key", "category_key"] + ([INPUT_ORDER] if with_order else [])
-    return prepared(spark, data_dir).select(*cols)
+    """Cleaned requests with their location and category keys."""
+    return with_keys(cleaned(spark, data_dir, with_order))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +54,15 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned requests with the polygon-imputed ``zip`` (and the natural keys)."""
-    return prepared(spark, data_dir).drop(INPUT_ORDER)
+    return with_keys(impute_zip(cleaned(spark, data_dir), zones(spark, data_dir)))
 
 
 def star(spark: SparkSession, data_dir: str) -> ReportingStar:
-    """The reporting star built from the tables in ``data_dir``."""
-    return reporting_star(enriched(spark, data_dir), category_map(spark, data_dir))
+    """The reporting star built from the tables in ``data_dir``.
+
+    The dimensions and the fact both read the enriched requests, so their
+    nine source columns are written once per star.
+    """
+    requests = enriched(spark, data_dir).select(*FACT_SOURCE_COLUMNS)
+    requests = materialize(requests, work_dir(spark, "star_requests"))
+    return reporting_star(requests, category_map(spark, data_dir))

@@ -22,11 +22,16 @@ def zip_imputation(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def district_precinct_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill missing council district and precinct from their polygons; write the result."""
+    """Fill missing council district and precinct from their polygons; write the enriched cleaned table.
+
+    Returns the filled columns and their sources, read back from that table.
+    """
     clean = common.cleaned(spark, data_dir, fill_unknown=False)
     filled = spatial.impute_district_precinct(clean, common.zones(spark, data_dir))
     out = output or work_dir(spark, "district_precinct_imputation")
-    return materialize(filled, out)
+    return materialize(filled, out).select(
+        "service_request_number", "council_district", "district_source", "police_precinct", "precinct_source"
+    )
 
 
 def zip_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

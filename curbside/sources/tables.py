@@ -114,16 +114,13 @@ def read_raw_requests(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores across all cores.
+    """Spread a table that is a single split over all cores; every other scan is left alone.
 
-    A table stored as one unsplittable file is read by one task, and the
-    CPU-heavy cleaning would then run on one core.  Larger inputs already
-    split into at least one partition per core and are left alone, so they
-    pay no extra shuffle.
+    A small table in one file is read by one task, and the CPU-heavy cleaning
+    would then run on one core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

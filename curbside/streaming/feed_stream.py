@@ -64,8 +64,9 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def version_key() -> F.Column:
-    """SHA-256 of the version's raw content; nulls encode as JSON nulls."""
-    content = F.to_json(F.struct(*CONTENT_COLUMNS), {"ignoreNullFields": "false"})
+    """SHA-256 of the version's raw content as text, to the microsecond; nulls encode as JSON nulls."""
+    text = F.struct(*[F.col(c).cast("string").alias(c) for c in CONTENT_COLUMNS])
+    content = F.to_json(text, {"ignoreNullFields": "false"})
     return F.sha2(content, 256)
 
 
@@ -84,12 +85,13 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame | None:
     Each epoch attempt writes to its own folder and then drops a commit
     marker; a replayed epoch writes a second, equal attempt.  One committed
     attempt per epoch is read, so a half-written or repeated attempt never
-    counts and nothing has to be deleted.
+    counts and nothing has to be deleted.  None before the first commit; a
+    folder that cannot be read raises.
     """
-    try:
-        marks = spark.read.option("recursiveFileLookup", "true").json(f"{path}/_commits")
-    except Exception:
+    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
+    if not commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(commits):
         return None
+    marks = spark.read.schema("epoch long, attempt string").option("recursiveFileLookup", "true").json(f"{path}/_commits")
     chosen = marks.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     data = spark.read.parquet(path)
     return data.join(broadcast_if_small(chosen), ["epoch", "attempt"], "left_semi")
@@ -119,15 +121,17 @@ def process_versions(micro: DataFrame, epoch: int, base: str, lateness: str = LA
     seen = _earlier(spark, f"{base}/versions", epoch)
     fresh = firsts if seen is None else firsts.join(seen.select("version_key"), "version_key", "left_anti")
 
-    # Watermark of each feed batch: greatest updated_at of all earlier
-    # batches (earlier epochs and earlier batches of this one) minus the bound.
+    # Watermark of each feed batch: greatest updated_at of all batches with a
+    # smaller id, in this epoch or an earlier one, minus the bound.
     maxima = micro.groupBy("batch_id").agg(F.max("updated_at").alias("max_updated_at"))
     before = _earlier(spark, f"{base}/batch_max", epoch)
-    prior = None if before is None else before.agg(F.max("max_updated_at")).first()[0]
-    running = F.max("max_updated_at").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-    if prior is not None:
-        running = F.greatest(running, F.lit(prior))
-    marks = maxima.withColumn("watermark", running - F.expr(f"INTERVAL {lateness}"))
+    known = maxima if before is None else maxima.unionByName(before.select(*maxima.columns))
+    smaller = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        known.groupBy("batch_id")
+        .agg(F.max("max_updated_at").alias("max_updated_at"))
+        .withColumn("watermark", F.max("max_updated_at").over(smaller) - F.expr(f"INTERVAL {lateness}"))
+    )
 
     versions = fresh.select(
         "version_key",

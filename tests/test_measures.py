@@ -178,29 +178,3 @@ def test_measure_without_grouping(spark):
     out = measures.evaluate(make_star(spark, rows), ["total_requests", "period_change"], where={"Year": lambda c: c == 2025})
     r = out.first()
     assert r["total_requests"] == 9 and r["period_change"] == 1.25
-
-
-def test_distributed_row_number_matches_one_window(spark):
-    from pyspark.sql.window import Window
-
-    from curbside.operators.reporting import distributed_row_number
-
-    # Made-up dimension values, including nulls, numbered in ascending order.
-    values = [(f"v{i:05d}" if i % 97 else None, i % 7) for i in range(3000)]
-    df = spark.createDataFrame(values, "a string, b int").distinct()
-    order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
-    split = {(r["a"], r["b"]): r["k"] for r in distributed_row_number(df, "k", order, partitions=5).collect()}
-    single = {(r["a"], r["b"]): r["k"] for r in df.withColumn("k", F.row_number().over(Window.orderBy(*order))).collect()}
-    assert split == single
-    assert sorted(split.values()) == list(range(1, len(single) + 1))
-
-
-def test_star_keys_same_when_numbered_across_tasks(spark, data_root, monkeypatch):
-    from curbside.operators import reporting
-    from curbside.plans import common
-
-    data_dir = f"{data_root}/sf0.001"
-    small = {tuple(r) for r in common.star(spark, data_dir).geography.collect()}
-    monkeypatch.setattr(reporting, "MAX_ROWS_NUMBERED_IN_ONE_TASK", 1)
-    split = {tuple(r) for r in common.star(spark, data_dir).geography.collect()}
-    assert split == small

@@ -128,3 +128,29 @@ def test_status_stream_restart(spark, scratch_dir):
     # a: newest version Jan 2 03:00 "Closed " (stripped); b: the late Jan 1 00:00 version loses;
     # c: tombstoned by its newest version.
     assert got == {"a": ("Closed", 4), "b": ("Open", 2)}
+
+
+def one_batch_per_trigger(spark, landing, scratch_dir):
+    stream = fs.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    fs.start_version_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    return f"{scratch_dir}/out"
+
+
+def test_versions_microseconds_apart_are_two(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    at = d(1, 1)
+    batch_file(landing, 1, [(1, "a", at, "Open", False), (2, "a", at + dt.timedelta(microseconds=998), "Open", False)])
+    assert fs.ingested_versions(spark, one_batch_per_trigger(spark, landing, scratch_dir)).count() == 2
+
+
+def test_batch_in_two_files_is_not_late_to_itself(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    # Made-up batch 1: its second file holds a version ten days older than its first.
+    batch_file(landing, 1, [(1, "a", d(20), "Open", False)])
+    os.rename(f"{landing}/batch-00001.parquet", f"{landing}/batch-00000.parquet")
+    batch_file(landing, 1, [(2, "b", d(10), "Open", False)])
+    batch_file(landing, 2, [(3, "c", d(10), "Open", False), (4, "d", d(19), "Open", False)])
+    hours = fs.hourly_intake(spark, one_batch_per_trigger(spark, landing, scratch_dir)).collect()
+    assert sorted((r.window_start, r.on_time, r.late) for r in hours) == [(d(10), 1, 1), (d(19), 1, 0), (d(20), 1, 0)]
