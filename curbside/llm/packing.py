@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.tokens import encoder, load_vocabulary
+from curbside.llm.tokens import encoder, ids_of_texts, load_vocabulary
 
 BLOCK_TOKENS = 1 << 21
 # Terms of a seed that are looked up, those with the greatest BM25 weight.
@@ -164,15 +164,16 @@ def pack_documents(
     vocabulary = load_vocabulary(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        encode = encoder(vocabulary)
         packer = Packer(window, TaskContext.get().partitionId() << 40)
 
         def rows() -> Iterator[tuple]:
             block, size = [], 0
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    block.append((doc_id, np.frombuffer(encode(text.as_py() or "") + end, "<u4")))
-                    size += len(block[-1][1])
+                texts = ids_of_texts(encode, batch.column(1).to_pylist(), end_id)
+                for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                    block.append((doc_id, ids))
+                    size += len(ids)
                     if size >= block_tokens:
                         yield from packer.pack(block)
                         block, size = [], 0

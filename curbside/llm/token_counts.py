@@ -15,24 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.tokens import cut, encoder, load_vocabulary
-
-BATCH_CHARS = 1 << 20
-
-
-def balanced_batches(texts: list[str | None], keep_space: bool, batch_chars: int) -> Iterator[tuple[list[int], list[str]]]:
-    """(text numbers, pieces) with at most about ``batch_chars`` characters in each batch; null texts have no piece."""
-    owners, pieces, size = [], [], 0
-    for i, text in enumerate(texts):
-        for piece in cut(text or "", batch_chars // 4, keep_space):
-            if size and size + len(piece) > batch_chars:
-                yield owners, pieces
-                owners, pieces, size = [], [], 0
-            owners.append(i)
-            pieces.append(piece)
-            size += len(piece)
-    if pieces:
-        yield owners, pieces
+from curbside.llm.tokens import BATCH_CHARS, balanced_batches, encoder, load_vocabulary
 
 
 def token_count(text: str | Column, tokenizer_path: str, batch_chars: int = BATCH_CHARS) -> Column:
@@ -43,8 +26,8 @@ def token_count(text: str | Column, tokenizer_path: str, batch_chars: int = BATC
         encode = encoder(vocabulary)
         for column in columns:
             totals = np.zeros(len(column), np.int64)
-            for owners, pieces in balanced_batches(column.to_pylist(), vocabulary[0] == ".json", batch_chars):
-                np.add.at(totals, owners, encode.lengths(pieces))
+            for owners, pieces in balanced_batches(column.to_pylist(), encode.keep_space, batch_chars):
+                np.add.at(totals, owners, encode.encode_batch(pieces)[1])
             yield pa.array(totals)
 
     return F.arrow_udf(count, "long")(text)

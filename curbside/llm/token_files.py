@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm import elias_fano
-from curbside.llm.tokens import encoder, load_vocabulary
+from curbside.llm.tokens import encoder, ids_of_texts, load_vocabulary
 
 SEGMENT_TOKENS = 1 << 21
 
@@ -42,9 +42,9 @@ def write_token_files(
     """
     vocabulary = load_vocabulary(tokenizer_path)
 
-    def segment(shard: int, first: int, parts: list[bytes], doc_ids: list[int | None]) -> pa.RecordBatch:
-        ends = np.cumsum([len(p) // 4 for p in parts])
-        ids = np.frombuffer(b"".join(parts), "<u4")
+    def segment(shard: int, first: int, parts: list[np.ndarray], doc_ids: list[int | None]) -> pa.RecordBatch:
+        ends = np.cumsum([len(p) for p in parts])
+        ids = np.concatenate(parts)
         width = 2 if ids.max() < 1 << 16 else 4
         row = {
             "shard": shard, "first_token": first, "n_tokens": len(ids), "id_bytes": width,
@@ -58,18 +58,18 @@ def write_token_files(
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        encode = encoder(vocabulary)
         shard, first, size = TaskContext.get().partitionId(), 0, 0
         parts, doc_ids = [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                if parts and size + len(ids) // 4 > segment_tokens:
+            texts = ids_of_texts(encode, batch.column(1).to_pylist(), end_id)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                if parts and size + len(ids) > segment_tokens:
                     yield segment(shard, first, parts, doc_ids)
                     first, size, parts, doc_ids = first + size, 0, [], []
                 parts.append(ids)
                 doc_ids.append(doc_id)
-                size += len(ids) // 4
+                size += len(ids)
         if parts:
             yield segment(shard, first, parts, doc_ids)
 

@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A text longer than this is encoded in pieces.
-PIECE_CHARS = 1 << 18
+# Characters that are encoded at once; a text longer than a quarter is cut.
+BATCH_CHARS = 1 << 22
 # Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 800_000
 
 # One run of Latin letters, then one run of ASCII punctuation (no apostrophe,
 # which starts contractions).
@@ -46,7 +49,7 @@ def encoder(vocabulary: tuple[str, bytes]) -> JsonEncoder | PieceEncoder:
     return (JsonEncoder if vocabulary[0] == ".json" else PieceEncoder)(vocabulary[1])
 
 
-def cut(text: str, limit: int = PIECE_CHARS, keep_space: bool = True) -> Iterator[str]:
+def cut(text: str, limit: int, keep_space: bool = True) -> Iterator[str]:
     """``text`` in pieces of about ``limit`` characters, cut before a single space that a letter follows.
 
     A text without such a space stays whole.  ``keep_space=False`` leaves the
@@ -59,6 +62,55 @@ def cut(text: str, limit: int = PIECE_CHARS, keep_space: bool = True) -> Iterato
     yield text[start:]
 
 
+def balanced_batches(
+    texts: Iterable[str | None], keep_space: bool, batch_chars: int = BATCH_CHARS
+) -> Iterator[tuple[list[int], list[str]]]:
+    """(text numbers, pieces) with at most about ``batch_chars`` characters in each batch; null texts count as empty."""
+    owners, pieces, size = [], [], 0
+    for i, text in enumerate(texts):
+        for piece in cut(text or "", batch_chars // 4, keep_space):
+            if size and size + len(piece) > batch_chars:
+                yield owners, pieces
+                owners, pieces, size = [], [], 0
+            owners.append(i)
+            pieces.append(piece)
+            size += len(piece)
+    if pieces:
+        yield owners, pieces
+
+
+def ids_of_texts(encode: JsonEncoder | PieceEncoder, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
+    """The ids of each text followed by ``end_id``, as little-endian uint32."""
+    current, parts, end = 0, [], np.array([end_id], "<u4")
+    for owners, pieces in balanced_batches(texts, encode.keep_space):
+        ids, counts = encode.encode_batch(pieces)
+        stops = np.cumsum(counts)
+        for owner, start, stop in zip(owners, (stops - counts).tolist(), stops.tolist()):
+            if owner != current:
+                yield np.concatenate([*parts, end])
+                current, parts = owner, []
+            parts.append(ids[start:stop])
+    if parts:
+        yield np.concatenate([*parts, end])
+
+
+def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([i for own in ids for i in own], "<u4"), np.array([len(own) for own in ids], np.int64)
+
+
+def pack(*ids: int) -> bytes:
+    """Ids as little-endian uint32 bytes."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _is_latin_1(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+        return True
+    except UnicodeEncodeError:
+        return False
+
+
 class _Words(dict):
     """Ids (little-endian uint32 bytes) by word, filled on demand."""
 
@@ -76,6 +128,7 @@ class _Words(dict):
 class JsonEncoder:
     """Ids by a ``tokenizers`` file, without truncation, padding or added special tokens."""
 
+    keep_space = True
     PROBES = ("Word", "über", "ÀÉ", "end.", "a,b", "x", "...", "Ñandú!?", "don't")
 
     def __init__(self, content: bytes):
@@ -88,7 +141,7 @@ class JsonEncoder:
         # How the library spells the UTF-8 bytes of accented letters.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in _LATIN_1}
-        self.run_ids = functools.lru_cache(maxsize=REMEMBERED_WORDS)(self._run)
+        self.stops = {mark: self._run(mark) for mark in ".,"}
         self.words = _Words(self._word)
         self.by_word = (
             not self._whole(" \n ")
@@ -100,44 +153,48 @@ class JsonEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _run(self, run: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(run.translate(self.spelling))], "<u4").tobytes()
+        spelled = run if run.isascii() else run.translate(self.spelling)
+        return pack(*[t.id for t in self.model.tokenize(spelled)]) if run else b""
 
     def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._run(word.lower())
+        if word[-1:] in self.stops and word[-2:-1].isalpha():
+            return self.words[word[:-1]] + self.stops[word[-1]]
         plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._whole(word)
-        letters, marks = plain.groups()
-        return (self.run_ids(letters.lower()) if letters else b"") + (self.run_ids(marks) if marks else b"")
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian uint32 bytes."""
-        if self.by_word:
-            return b"".join(
-                b"".join(map(self.words.__getitem__, piece.replace("\n", " ").split(" "))) for piece in cut(text)
-            )
-        encoded = self.tokenizer.encode_batch_fast(list(cut(text)), add_special_tokens=False)
-        return b"".join(np.array(e.ids, "<u4").tobytes() for e in encoded)
-
-    def lengths(self, texts: list[str]) -> list[int]:
-        """Number of ids of each text of a batch."""
-        if self.by_word:
-            return [len(self.encode(t)) // 4 for t in texts]
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._run(plain[1].lower()) + self._run(plain[2]) if plain else self._whole(word)
+
+    def _plain(self, text: str) -> str:
+        """``text`` with spaces for line breaks, and in lower case where that cannot change an id."""
+        if "<|" not in text and (text.isascii() or _is_latin_1(text)):
+            text = text.lower()
+        return text.replace("\n", " ")
+
+    def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, one after the other, and how many each has."""
+        if not self.by_word:
+            return _joined([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        split = pc.split_pattern(pa.array(map(self._plain, texts), pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        known = list(map(self.words.__getitem__, words.dictionary.to_pylist()))
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        table, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(lengths) - lengths
+        codes = words.indices.to_numpy()
+        counts = lengths[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = table[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[split.offsets.to_numpy()])
 
 
 class PieceEncoder:
     """Ids by a ``sentencepiece`` model, without begin or end tokens."""
 
-    by_word = False
+    keep_space = by_word = False
 
     def __init__(self, content: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, text: str) -> bytes:
-        pieces = list(cut(text, keep_space=False))
-        return b"".join(np.array(ids, "<u4").tobytes() for ids in self.processor.encode(pieces, num_threads=1))
-
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self.processor.encode(texts, num_threads=1)]
+    def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _joined(self.processor.encode(texts, num_threads=1))

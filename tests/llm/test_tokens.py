@@ -14,7 +14,7 @@ from curbside.llm import elias_fano
 from curbside.llm.packing import Index, pack_documents
 from curbside.llm.token_counts import count_tokens
 from curbside.llm.token_files import read_token_files, write_token_files
-from curbside.llm.tokens import cut, encoder, load_vocabulary
+from curbside.llm.tokens import cut, encoder, ids_of_texts, load_vocabulary
 
 
 def whole_ids(path, text):
@@ -42,12 +42,12 @@ def test_counts_equal_the_library(odd_docs, any_vocabulary):
 
 def test_cutting_changes_no_ids(odd_docs, any_vocabulary):
     kept = any_vocabulary.endswith(".json")
-    encode = encoder(load_vocabulary(any_vocabulary)).encode
+    loaded = encoder(load_vocabulary(any_vocabulary))
     text = odd_docs.where("doc_id = 5").first().text[:30_000] + " Straße? Ça va, «oui»!  two  spaces\n\nend"
     pieces = list(cut(text, 500, kept))
     assert len(pieces) > 20
     assert [i for p in pieces for i in whole_ids(any_vocabulary, p)] == whole_ids(any_vocabulary, text)
-    assert np.frombuffer(encode(text), "<u4").tolist() == whole_ids(any_vocabulary, text)
+    assert next(ids_of_texts(loaded, [text], 7)).tolist() == [*whole_ids(any_vocabulary, text), 7]
 
 
 @settings(max_examples=150, deadline=None)
@@ -56,7 +56,7 @@ def test_word_memory_equals_the_library(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     loaded = encoder(load_vocabulary(path))
     assert loaded.by_word
-    assert np.frombuffer(loaded.encode(text), "<u4").tolist() == loaded.tokenizer.encode(text, add_special_tokens=False).ids
+    assert loaded.encode_batch([text])[0].tolist() == loaded.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @given(st.lists(st.integers(0, 3000), max_size=1500))
@@ -84,8 +84,9 @@ def test_token_files_round_trip(spark, odd_docs, no_docs, vocabulary, scratch_di
 
 def test_packing_places_every_id_once(odd_docs, no_docs, vocabulary):
     pieces = pack_documents(odd_docs, vocabulary, end_id=1, window=512, block_tokens=20_000).collect()
-    encode = encoder(load_vocabulary(vocabulary)).encode
-    want = sorted((r.doc_id, encode(r.text or "") + b"\1\0\0\0") for r in odd_docs.collect())
+    rows = odd_docs.collect()
+    ids = ids_of_texts(encoder(load_vocabulary(vocabulary)), [r.text for r in rows], 1)
+    want = sorted((r.doc_id, i.tobytes()) for r, i in zip(rows, ids))
     starts, sequences, whole = defaultdict(list), defaultdict(list), []
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert len(p.ids) == 4 * p.length
