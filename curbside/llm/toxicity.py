@@ -40,7 +40,7 @@ class ToxicityModel:
         return sigmoid(sums + self.bias)
 
 
-def fit_toxicity(rows: DataFrame, per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity(rows: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Learn from ``rows`` (text, toxic: 0 or 1), about ``per_class`` of each class, chosen by a hash of the text.
 
     Null labels are ignored, null texts count as empty.  Without examples of
