@@ -159,7 +159,8 @@ class JsonEncoder:
     def _word(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             return self._run(word.lower())
-        if word[-1:] in self.stops and word[-2:-1].isalpha():
+        # A letter that stays a letter in lower case (İ does not) ends its run before a stop.
+        if word[-1:] in self.stops and word[-2:-1] < "\u0530" and word[-2:-1].lower().isalpha():
             return self.words[word[:-1]] + self.stops[word[-1]]
         plain = _PLAIN_WORD.fullmatch(word)
         return self._run(plain[1].lower()) + self._run(plain[2]) if plain else self._whole(word)
