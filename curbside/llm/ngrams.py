@@ -62,11 +62,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int =
 
 
 def bounded_sample(rows: DataFrame, by: str, key: Column, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of every non-null value of ``by``, chosen by a hash of ``key``; all of rarer values."""
+    """About ``per_class`` rows of every non-null value of ``by``, chosen by a hash of ``key``; all of rarer values.
+
+    Rows that are equal in every column count once, so a text with very many copies cannot fill the sample.
+    """
     sizes = {r[by]: r["count"] for r in rows.where(F.col(by).isNotNull()).groupBy(by).count().collect()}
     cells = 1 << 20
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(cells))
     chosen = F.lit(False)
     for value, size in sizes.items():
         chosen |= (F.col(by) == value) & (place < int(cells * per_class / size) + 1)
-    return rows.where(chosen)
+    return rows.where(chosen).distinct()
