@@ -10,7 +10,6 @@ small lead over the second codeword marks a text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ UNDETERMINED = "und"
 # Below this share of the decision a language is ambiguous.
 CLEAR = 0.6
 
-_LETTER = re.compile(r"[^\W\d_]")
 _RESULT = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 _RESULT_ARROW = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 
@@ -48,7 +46,7 @@ class LanguageModel:
     trust: np.ndarray  # of each bit
 
     def decide(self, text: str | None) -> tuple[str, float, bool]:
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         margins = frequencies(text.lower(), SIZES, BITS) @ self.weights + self.biases
         loss = np.logaddexp(0, -self.codes * margins) @ self.trust
