@@ -9,7 +9,9 @@ the junk it is to find.
 
 Everything is DataFrame expressions: statistics are computed where a text is
 read, groups of any size are aggregated with partial results, and group
-parameters are joined back by group.
+parameters are joined back by group.  The parameters are written first, so
+Spark knows their size when it plans the join and, while they are small, sends
+them to the documents instead of gathering a group's documents in one place.
 """
 
 from __future__ import annotations
@@ -115,11 +117,13 @@ def mark_outliers(rows: DataFrame, group: list[str], folder: str) -> DataFrame:
         parameters = materialize(parameters, f"{folder}/estimate-{step}")
         placed = rows.join(parameters, group).select(*group, *names, _distance(names).alias("distance"))
         bounds = placed.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("bound"))
+        bounds = materialize(bounds, f"{folder}/bound-{step}")
         parameters = _estimate(placed.join(bounds, group).where("distance <= bound"), group, names)
     parameters = materialize(parameters, f"{folder}/estimate-{STEPS}")
     placed = rows.join(parameters, group).withColumn("distance", _distance(names))
     # The core is tighter than its group: distances are scaled to the expected median.
     scale = placed.groupBy(*group).agg(F.greatest(F.percentile_approx("distance", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = materialize(scale, f"{folder}/scale")
     return placed.join(scale, group).withColumn("distance", F.col("distance") / F.col("scale"))
 
 
@@ -136,6 +140,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     rows = materialize(text_statistics(known, "doc_id", "lang", "source"), f"{folder}/statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     sizes = rows.groupBy("lang", "source").agg((F.count("*") < MIN_GROUP).alias("small"))
+    sizes = materialize(sizes, f"{folder}/sizes")
     rows = rows.withColumn("base_failed", failed).join(sizes, ["lang", "source"])
     rows = rows.withColumn("source", F.when(F.col("small"), F.lit(None)).otherwise(F.col("source")))
     rows = rows.withColumn("group", F.concat_ws("\n", "lang", "source"))
