@@ -24,7 +24,7 @@ from curbside.operators.measures import (
     year_total,
     zip_year_comparison,
 )
-from curbside.operators.reporting import ReportingStar
+from curbside.operators.reporting import RequestTotals
 
 
 
@@ -57,18 +57,18 @@ def _top(df: DataFrame, k: int, order: list[Column], name: str = "rank") -> Data
 # -------------------------------------------------------- executive page ---
 
 
-def closure_rate(star: ReportingStar, by: str = "Region", name: str = "region") -> DataFrame:
+def closure_rate(star: RequestTotals, by: str = "Region", name: str = "region") -> DataFrame:
     """Requests, closed requests (closed duplicates count) and their ratio per group."""
     agg = star.wide.groupBy(F.col(by).alias(name)).agg(_count().alias("requests"), _closed().alias("closed"))
     return agg.withColumn("closure_rate", F.col("closed") / F.col("requests"))
 
 
-def open_backlog(star: ReportingStar) -> DataFrame:
+def open_backlog(star: RequestTotals) -> DataFrame:
     """Open requests (status class Open) per region; 0 when none."""
     return star.wide.groupBy(F.col("Region").alias("region")).agg(_open().alias("open_requests"))
 
 
-def executive_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
+def executive_summary(star: RequestTotals, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
     """One row: total, closure rate, open backlog and the overall change."""
     agg = star.wide.agg(
         _count().alias("total_requests"),
@@ -85,7 +85,7 @@ def executive_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_y
     )
 
 
-def monthly_trend(star: ReportingStar, years: tuple[int, int] = (BASE_YEAR, CURRENT_YEAR)) -> DataFrame:
+def monthly_trend(star: RequestTotals, years: tuple[int, int] = (BASE_YEAR, CURRENT_YEAR)) -> DataFrame:
     """Requests per calendar month for two years side by side (always 12 rows)."""
     a, b = years
     agg = (
@@ -100,7 +100,7 @@ def monthly_trend(star: ReportingStar, years: tuple[int, int] = (BASE_YEAR, CURR
     return spine.join(agg, "month", "left").select("month", "month_name", f"requests_{a}", f"requests_{b}")
 
 
-def district_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
+def district_summary(star: RequestTotals, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Per council district: volume, closure rate, open backlog and change."""
     agg = star.wide.groupBy(F.col("CouncilDistrict").alias("district")).agg(
         _count().alias("requests"),
@@ -121,7 +121,7 @@ def district_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_ye
 # ------------------------------------------------------- geographic page ---
 
 
-def top_zip_hotspots(star: ReportingStar, k: int = 10) -> DataFrame:
+def top_zip_hotspots(star: RequestTotals, k: int = 10) -> DataFrame:
     """The k ZIPs with the most requests (null ZIP left out)."""
     agg = star.wide.where(F.col("ZIPCode").isNotNull()).groupBy(F.col("ZIPCode").alias("zip")).agg(
         _count().alias("requests")
@@ -129,7 +129,7 @@ def top_zip_hotspots(star: ReportingStar, k: int = 10) -> DataFrame:
     return _top(agg, k, [F.desc("requests"), F.asc("zip")]).select("rank", "zip", "requests")
 
 
-def hazmat_hotspots(star: ReportingStar, k: int = 10) -> DataFrame:
+def hazmat_hotspots(star: RequestTotals, k: int = 10) -> DataFrame:
     """The k ZIPs with the most hazardous-dumping requests."""
     agg = (
         star.wide.where((F.col("TypeCategory") == "Hazardous") & F.col("ZIPCode").isNotNull())
@@ -140,7 +140,7 @@ def hazmat_hotspots(star: ReportingStar, k: int = 10) -> DataFrame:
 
 
 def most_improved_zips(
-    star: ReportingStar,
+    star: RequestTotals,
     k: int = 10,
     base_year: int = BASE_YEAR,
     current_year: int = CURRENT_YEAR,
@@ -154,7 +154,7 @@ def most_improved_zips(
     return _top(cmp, k, order, "position").select("position", "zip", "base", "current", "change")
 
 
-def region_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
+def region_summary(star: RequestTotals, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Per region: all requests, base and comparison year totals, change."""
     agg = star.wide.groupBy(F.col("Region").alias("region")).agg(
         _count().alias("requests"),
@@ -164,7 +164,7 @@ def region_summary(star: ReportingStar, base_year: int = BASE_YEAR, current_year
     return agg.withColumn("change", change_ratio(F.col("base"), F.col("current")))
 
 
-def geography_drilldown(star: ReportingStar) -> DataFrame:
+def geography_drilldown(star: RequestTotals) -> DataFrame:
     """Totals along region > district > ZIP with subtotals and a grand total.
 
     ``rollup`` emits all four levels in one aggregation; ``grouping_id``
@@ -177,7 +177,7 @@ def geography_drilldown(star: ReportingStar) -> DataFrame:
     return agg.select(level.cast("int").alias("level"), "region", "district", "zip", "requests")
 
 
-def hazmat_requests(star: ReportingStar) -> DataFrame:
+def hazmat_requests(star: RequestTotals) -> DataFrame:
     """Per region: all requests and hazardous-dumping requests (null when none)."""
     return star.wide.groupBy(F.col("Region").alias("region")).agg(
         _count().alias("requests"),
@@ -186,7 +186,7 @@ def hazmat_requests(star: ReportingStar) -> DataFrame:
 
 
 def enforcement_window(
-    star: ReportingStar, weekday: int = 5, first_hour: int = 0, last_hour: int = 4
+    star: RequestTotals, weekday: int = 5, first_hour: int = 0, last_hour: int = 4
 ) -> DataFrame:
     """Requests filed in a weekday/hour window per region, and their share of dated rows.
 
@@ -203,7 +203,7 @@ def enforcement_window(
 # --------------------------------------------------------- category page ---
 
 
-def category_ranking(star: ReportingStar) -> DataFrame:
+def category_ranking(star: RequestTotals) -> DataFrame:
     """Dump types by volume with a dense rank (equal counts share a rank)."""
     agg = star.wide.groupBy(
         F.col("DumpType").alias("dump_type"), F.col("TypeCategory").alias("type_category")
@@ -212,7 +212,7 @@ def category_ranking(star: ReportingStar) -> DataFrame:
     return agg.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
-def bulk_item_requests(star: ReportingStar) -> DataFrame:
+def bulk_item_requests(star: RequestTotals) -> DataFrame:
     """Per year: all requests and bulk-item requests (null when none), with the share."""
     agg = star.wide.where(_dated()).groupBy(filing_year().alias("year")).agg(
         _count().alias("requests"),
@@ -222,7 +222,7 @@ def bulk_item_requests(star: ReportingStar) -> DataFrame:
 
 
 def counter_trend_categories(
-    star: ReportingStar, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR
+    star: RequestTotals, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Violation types whose change runs against the overall change.
 
@@ -244,7 +244,7 @@ def counter_trend_categories(
 
 
 def category_growth(
-    star: ReportingStar,
+    star: RequestTotals,
     base_year: int = BASE_YEAR,
     current_year: int = CURRENT_YEAR,
     threshold: int = MIN_BASELINE,
@@ -257,7 +257,7 @@ def category_growth(
     )
 
 
-def region_category_matrix(star: ReportingStar) -> DataFrame:
+def region_category_matrix(star: RequestTotals) -> DataFrame:
     """Requests by region x type class with every subtotal (``cube``)."""
     agg = star.wide.cube(F.col("Region").alias("region"), F.col("TypeCategory").alias("type_category")).agg(
         F.grouping_id().cast("int").alias("level"), _count().alias("requests")
@@ -265,7 +265,7 @@ def region_category_matrix(star: ReportingStar) -> DataFrame:
     return agg.select("level", "region", "type_category", "requests")
 
 
-def top_location_per_region(star: ReportingStar, k: int = 1) -> DataFrame:
+def top_location_per_region(star: RequestTotals, k: int = 1) -> DataFrame:
     """Most frequent dump-location types per region (ties all kept)."""
     agg = star.wide.groupBy(F.col("Region").alias("region"), F.col("LocationType").alias("location_type")).agg(
         _count().alias("requests")
@@ -278,7 +278,7 @@ def top_location_per_region(star: ReportingStar, k: int = 1) -> DataFrame:
 # --------------------------------------------------------- temporal page ---
 
 
-def day_hour_heatmap(star: ReportingStar) -> DataFrame:
+def day_hour_heatmap(star: RequestTotals) -> DataFrame:
     """Requests per (weekday, hour) on the full 7 x 24 grid (Monday = 1)."""
     agg = star.wide.where(_dated()).groupBy(
         (F.weekday("CreatedDateOnly") + 1).alias("weekday"), F.col("Hour").alias("hour")
@@ -294,7 +294,7 @@ def day_hour_heatmap(star: ReportingStar) -> DataFrame:
     )
 
 
-def slot_spike_ratio(star: ReportingStar) -> DataFrame:
+def slot_spike_ratio(star: RequestTotals) -> DataFrame:
     """Each slot against the mean of the same hour on the other six weekdays."""
     grid = day_hour_heatmap(star)
     same_hour = F.sum("requests").over(Window.partitionBy("hour"))
@@ -308,13 +308,13 @@ def slot_spike_ratio(star: ReportingStar) -> DataFrame:
     )
 
 
-def peak_hours(star: ReportingStar, k: int = 3) -> DataFrame:
+def peak_hours(star: RequestTotals, k: int = 3) -> DataFrame:
     """The k busiest filing hours."""
     agg = star.wide.where(_dated()).groupBy(F.col("Hour").alias("hour")).agg(_count().alias("requests"))
     return _top(agg, k, [F.desc("requests"), F.asc("hour")]).select("rank", "hour", "requests")
 
 
-def weekly_volume(star: ReportingStar) -> DataFrame:
+def weekly_volume(star: RequestTotals) -> DataFrame:
     """Requests per Monday-to-Sunday week, gap-free, with the seasonal weekly mean."""
     wk = F.date_trunc("week", F.col("CreatedDateOnly")).cast("date")
     agg = star.wide.where(_dated()).groupBy(wk.alias("week_start")).agg(_count().alias("requests"))
@@ -330,7 +330,7 @@ def weekly_volume(star: ReportingStar) -> DataFrame:
     return weeks.withColumn("season", season).withColumn("season_avg", F.avg("requests").over(w))
 
 
-def same_period_last_year(star: ReportingStar) -> DataFrame:
+def same_period_last_year(star: RequestTotals) -> DataFrame:
     """Monthly volume against the same month a year earlier, on the calendar's months."""
     ym = F.date_format("CreatedDateOnly", "yyyy-MM")
     agg = star.wide.where(_dated()).groupBy(ym.alias("year_month")).agg(_count().alias("requests"))
@@ -344,7 +344,7 @@ def same_period_last_year(star: ReportingStar) -> DataFrame:
     return out.withColumn("change", F.when(p > 0, (F.col("requests") - p).cast("double") / p))
 
 
-def monthly_closure_trend(star: ReportingStar) -> DataFrame:
+def monthly_closure_trend(star: RequestTotals) -> DataFrame:
     """Closure rate by filing month."""
     ym = F.date_format("CreatedDateOnly", "yyyy-MM")
     agg = star.wide.where(_dated()).groupBy(ym.alias("year_month")).agg(
@@ -353,7 +353,7 @@ def monthly_closure_trend(star: ReportingStar) -> DataFrame:
     return agg.withColumn("closure_rate", F.col("closed") / F.col("requests"))
 
 
-def channel_shift(star: ReportingStar) -> DataFrame:
+def channel_shift(star: RequestTotals) -> DataFrame:
     """Share of each intake-channel class per year."""
     agg = star.wide.where(_dated()).groupBy(
         filing_year().alias("year"), F.col("SourceCategory").alias("source_category")
@@ -362,7 +362,7 @@ def channel_shift(star: ReportingStar) -> DataFrame:
     return agg.withColumn("share", share)
 
 
-def temporal_coverage(star: ReportingStar, min_rows: int = MIN_BASELINE) -> DataFrame:
+def temporal_coverage(star: RequestTotals, min_rows: int = MIN_BASELINE) -> DataFrame:
     """Requests per calendar year (0 when none), flagging years below ``min_rows``."""
     per_year = star.wide.where(_dated()).groupBy(filing_year().alias("year")).agg(_count().alias("requests"))
     years = star.calendar.select(F.col("Year").alias("year")).distinct()

@@ -19,14 +19,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.reporting import ReportingStar
+from curbside.operators.reporting import RequestTotals
 
 
-def _dated(star: ReportingStar) -> DataFrame:
+def _dated(star: RequestTotals) -> DataFrame:
     return star.wide.where(F.col("CreatedDateOnly").isNotNull())
 
 
-def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple[DataFrame, dt.date, dt.date]:
+def weekly_by_region(star: RequestTotals, as_of: dt.date | None = None) -> tuple[DataFrame, dt.date, dt.date]:
     """Gap-free weekly counts per region, with the first and last week.
 
     With ``as_of``, only requests filed before that date count (for
@@ -38,7 +38,7 @@ def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple
     if as_of is not None:
         history = history.where(F.col("CreatedDateOnly") < F.lit(as_of))
     weekly = history.groupBy(F.col("Region").alias("region"), wk.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("requests")
+        F.sum("RequestCount").cast("long").alias("requests")
     )
     newest = history.agg(F.max("CreatedDateOnly")).first()[0]
     if newest is not None:
@@ -56,7 +56,7 @@ def weekly_by_region(star: ReportingStar, as_of: dt.date | None = None) -> tuple
 
 
 def volume_forecast(
-    star: ReportingStar, horizon: int = 8, level_weeks: int = 8, as_of: dt.date | None = None
+    star: RequestTotals, horizon: int = 8, level_weeks: int = 8, as_of: dt.date | None = None
 ) -> DataFrame:
     """Forecast weekly requests per region for the ``horizon`` weeks after the data.
 
@@ -99,7 +99,7 @@ def volume_forecast(
     )
 
 
-def volume_anomaly_days(star: ReportingStar, threshold: float = 3.5, min_requests: int = 3) -> DataFrame:
+def volume_anomaly_days(star: RequestTotals, threshold: float = 3.5, min_requests: int = 3) -> DataFrame:
     """Days and regions whose volume is far from the region's usual level.
 
     Flags a (date, region) when its robust z-score against the same region,
@@ -107,7 +107,7 @@ def volume_anomaly_days(star: ReportingStar, threshold: float = 3.5, min_request
     ``min_requests`` requests (or the usual level does).
     """
     daily = _dated(star).groupBy(F.col("Region").alias("region"), F.col("CreatedDateOnly").alias("date")).agg(
-        F.count(F.lit(1)).alias("requests")
+        F.sum("RequestCount").cast("long").alias("requests")
     )
     lo, hi = daily.agg(F.min("date"), F.max("date")).first()
     if lo is None:

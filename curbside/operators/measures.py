@@ -1,6 +1,6 @@
 """Reporting measures: totals, year comparison, year-to-date, baseline ranking.
 
-Each measure is an aggregate over the star's wide fact.  Conditional sums
+Each measure is an aggregate over counted requests or the star's wide fact.  Conditional sums
 (``sum(when(...))``) keep "no rows" as null rather than 0, and a measure's
 own year filter is part of its aggregate, so it never interferes with the
 caller's grouping.  Windows run only over small aggregated results
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curbside.operators.reporting import ReportingStar
+from curbside.operators.reporting import RequestTotals
 
 BASE_YEAR = 2022
 CURRENT_YEAR = 2025
@@ -73,7 +73,7 @@ def ranked_growth(df: DataFrame, threshold: int = MIN_BASELINE) -> DataFrame:
     ).drop("_ok")
 
 
-def period_change(star: ReportingStar, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
+def period_change(star: RequestTotals, base_year: int = BASE_YEAR, current_year: int = CURRENT_YEAR) -> DataFrame:
     """One row: base, current and their change ratio over all requests."""
     agg = star.wide.agg(
         year_total(base_year).cast("long").alias("base"),
@@ -83,7 +83,7 @@ def period_change(star: ReportingStar, base_year: int = BASE_YEAR, current_year:
 
 
 def zip_year_comparison(
-    star: ReportingStar,
+    star: RequestTotals,
     base_year: int = BASE_YEAR,
     current_year: int = CURRENT_YEAR,
     threshold: int = MIN_BASELINE,
@@ -100,7 +100,7 @@ def zip_year_comparison(
 
 
 def zip_change_rank(
-    star: ReportingStar,
+    star: RequestTotals,
     base_year: int = BASE_YEAR,
     current_year: int = CURRENT_YEAR,
     threshold: int = MIN_BASELINE,
@@ -113,21 +113,19 @@ def zip_change_rank(
     )
 
 
-def total_requests(star: ReportingStar) -> DataFrame:
+def total_requests(star: RequestTotals) -> DataFrame:
     """Requests per (year, ZIP); undated rows form the null year."""
     return star.wide.groupBy(filing_year().alias("year"), F.col("ZIPCode").alias("zip")).agg(
         F.sum("RequestCount").cast("long").alias("requests")
     )
 
 
-def distinct_zips(star: ReportingStar) -> DataFrame:
-    """Distinct ZIPs of the geography dimension, a null ZIP counting as one value."""
-    return star.geography.agg(
-        F.count_distinct(F.struct("ZIPCode")).cast("long").alias("distinct_zips")
-    )
+def distinct_zips(star: RequestTotals) -> DataFrame:
+    """Distinct ZIPs of the requests, a null ZIP counting as one value."""
+    return star.wide.agg(F.count_distinct(F.struct("ZIPCode")).cast("long").alias("distinct_zips"))
 
 
-def daily_requests(star: ReportingStar) -> DataFrame:
+def daily_requests(star: RequestTotals) -> DataFrame:
     """Calendar days with their request counts (null when none)."""
     daily = (
         star.wide.where(F.col("CreatedDateOnly").isNotNull())
@@ -137,7 +135,7 @@ def daily_requests(star: ReportingStar) -> DataFrame:
     return star.calendar.select("Date").join(daily, "Date", "left")
 
 
-def requests_ytd(star: ReportingStar) -> DataFrame:
+def requests_ytd(star: RequestTotals) -> DataFrame:
     """Year-to-date totals on every calendar day, restarting each 1 January.
 
     The running sum is a window over the calendar (one row per day,
@@ -148,7 +146,7 @@ def requests_ytd(star: ReportingStar) -> DataFrame:
     return days.select("Date", "requests", F.sum("requests").over(w).cast("long").alias("ytd"))
 
 
-def ytd_vs_prior_year(star: ReportingStar) -> DataFrame:
+def ytd_vs_prior_year(star: RequestTotals) -> DataFrame:
     """Each day's YTD against the YTD of the same day a year earlier (29 Feb -> 28 Feb)."""
     ytd = requests_ytd(star).select("Date", "ytd")
     prior = ytd.select(F.col("Date").alias("prior_date"), F.col("ytd").alias("prior_ytd"))
@@ -196,7 +194,7 @@ DERIVED = {
 
 
 def evaluate(
-    star: ReportingStar,
+    star: RequestTotals,
     names: list[str],
     by: list[str] | None = None,
     where: dict[str, Callable[[Column], Column]] | None = None,

@@ -142,16 +142,75 @@ def dimension_values(enriched: DataFrame) -> DataFrame:
 
 
 @dataclass
-class ReportingStar:
-    """Reporting star.  ``wide`` is the fact with every dimension attribute."""
+class RequestTotals:
+    """What the measures read.  ``wide`` has a RequestCount per row, which measures sum, beside the attributes."""
 
     calendar: DataFrame
+    wide: DataFrame
+
+
+# Attributes that the cleaned requests hold, by column, and those that are part of one.
+_PARTS = {
+    "CreatedDateOnly": F.to_date,
+    "Hour": F.hour,
+}
+_OWN = {
+    "CreatedDateOnly": "created_ts",
+    "Hour": "created_ts",
+    "ZIPCode": "zip",
+    "CouncilDistrict": "council_district",
+    "Region": "police_precinct",
+    "DumpType": "dump_description",
+    "LocationType": "violation_location",
+    "Status": "status",
+    "Source": "method_received",
+}
+# Attributes that the category map gives: the attribute mapped, the mapping, and the value.
+_CLASSED = {
+    "ViolationType": ("DumpType", "dump_type", "violation_type"),
+    "TypeCategory": ("DumpType", "dump_type", "class_name"),
+    "LocationCategory": ("LocationType", "dump_location", "class_name"),
+    "StatusCategory": ("Status", "status", "class_name"),
+    "IsClosed": ("Status", "status", "is_closed"),
+    "SourceCategory": ("Source", "request_source", "class_name"),
+}
+
+
+def request_totals(requests: DataFrame, category_map: DataFrame, *attributes: str) -> RequestTotals:
+    """Requests counted per value of ``attributes``, the only ones a measure over the result can use.
+
+    The requests are counted on their own columns first; classes are then
+    looked up once per distinct value combination, not once per request.
+    """
+    own = list(dict.fromkeys(_CLASSED[a][0] if a in _CLASSED else a for a in attributes))
+    columns = [_PARTS.get(a, F.col)(_OWN[a]).alias(a) for a in own]
+    totals = requests.groupBy(*columns).agg(F.count(F.lit(1)).alias("RequestCount"))
+    for attribute, mapping in dict.fromkeys(_CLASSED[a][:2] for a in attributes if a in _CLASSED):
+        classes = class_map(category_map, mapping)
+        found = classes.select(F.col("source_value").alias("_value"), F.struct(*classes.columns).alias(f"_{mapping}"))
+        totals = totals.join(found, F.col(attribute) == F.col("_value"), "left").drop("_value")
+    classed = {}
+    for a in attributes:
+        if a in _CLASSED:
+            _, mapping, value = _CLASSED[a]
+            found = F.col(f"_{mapping}")
+            if a == "ViolationType":  # a mapped type may have none
+                classed[a] = F.when(found.isNotNull(), found[value]).otherwise(F.lit(OTHER))
+            else:
+                classed[a] = F.coalesce(found[value], F.lit(False if a == "IsClosed" else OTHER))
+    wide = totals.select(*own, "RequestCount", *[c.alias(a) for a, c in classed.items()])
+    return RequestTotals(calendar=calendar_dimension(requests.sparkSession), wide=wide)
+
+
+@dataclass
+class ReportingStar(RequestTotals):
+    """Reporting star.  ``wide`` is the fact with every dimension attribute."""
+
     geography: DataFrame
     dump_type: DataFrame
     dump_location: DataFrame
     status: DataFrame
     source: DataFrame
-    wide: DataFrame
 
     @property
     def fact(self) -> DataFrame:

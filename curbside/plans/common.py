@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.cleaning import CLEAN_COLUMNS, clean_requests
-from curbside.operators.reporting import FACT_SOURCE_COLUMNS, ReportingStar, reporting_star
+from curbside.operators.reporting import (
+    FACT_SOURCE_COLUMNS,
+    ReportingStar,
+    RequestTotals,
+    reporting_star,
+    request_totals,
+)
 from curbside.operators.spatial import impute_zip
 from curbside.operators.star import with_keys
 from curbside.session import work_dir
@@ -57,6 +63,14 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_keys(impute_zip(cleaned(spark, data_dir), zones(spark, data_dir)))
 
 
+def totals(spark: SparkSession, data_dir: str, *attributes: str) -> RequestTotals:
+    """Requests counted per value of ``attributes``; the polygons are read only where ``ZIPCode`` is one."""
+    requests = cleaned(spark, data_dir)
+    if "ZIPCode" in attributes:
+        requests = impute_zip(requests, zones(spark, data_dir))
+    return request_totals(requests, category_map(spark, data_dir), *attributes)
+
+
 def star(spark: SparkSession, data_dir: str) -> ReportingStar:
     """The reporting star built from the tables in ``data_dir``.
 

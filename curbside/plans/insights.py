@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import clusters, forecast, sketches
+from curbside.operators.reporting import RequestTotals
 from curbside.plans import common
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +30,17 @@ def repeat_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.repeat_site_clusters(common.keyed(spark, data_dir))
 
 
+def _regional_totals(spark: SparkSession, data_dir: str) -> RequestTotals:
+    """Daily requests per region, written once because the forecasts read them several times."""
+    totals = common.totals(spark, data_dir, "CreatedDateOnly", "Region")
+    return replace(totals, wide=materialize(totals.wide, work_dir(spark, "regional_totals")))
+
+
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly request forecast per region for the weeks after the data."""
-    return forecast.volume_forecast(common.star(spark, data_dir))
+    return forecast.volume_forecast(_regional_totals(spark, data_dir))
 
 
 def volume_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and regions with unusual request volume."""
-    return forecast.volume_anomaly_days(common.star(spark, data_dir))
+    return forecast.volume_anomaly_days(_regional_totals(spark, data_dir))

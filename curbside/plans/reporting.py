@@ -1,19 +1,21 @@
 """Reporting jobs: the keyed star, its measures and the dashboard tables.
 
-Each job builds the reporting star from the tables in ``data_dir``
-(clean -> impute ZIP -> dimensions -> keyed fact) and runs one measure or
-analysis over it.  ``dashboard_extract`` materialises the star once and
-writes every page's tables from that copy.
+The dimension and fact jobs build the reporting star from the tables in
+``data_dir`` (clean -> impute ZIP -> dimensions -> keyed fact).  A measure
+needs no keys: its job counts the cleaned requests on the few attributes the
+measure uses and evaluates it over the counts.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.operators import analyses, measures
-from curbside.operators.reporting import ReportingStar, unresolved_keys
+from curbside.operators.reporting import ATTRIBUTES, unresolved_keys
 from curbside.plans import common
 from curbside.session import work_dir
 from curbside.sources.export import materialize, write_parquet_tables
@@ -76,49 +78,51 @@ def reporting_star_build(spark: SparkSession, data_dir: str, output: str | None
     return spark.createDataFrame(sorted(counts.items()), TABLE_ROWS)
 
 
-def _measure(fn):
+def _measure(fn, *attributes: str):
+    """A job that evaluates ``fn`` over requests counted per value of ``attributes``."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(common.star(spark, data_dir))
+        return fn(common.totals(spark, data_dir, *attributes))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-period_change = _measure(measures.period_change)
-requests_ytd = _measure(measures.requests_ytd)
-ytd_vs_prior_year = _measure(measures.ytd_vs_prior_year)
-zip_year_comparison = _measure(measures.zip_year_comparison)
-zip_change_rank = _measure(measures.zip_change_rank)
-total_requests = _measure(measures.total_requests)
-distinct_zips = _measure(measures.distinct_zips)
-
-closure_rate = _measure(analyses.closure_rate)
-open_backlog = _measure(analyses.open_backlog)
-executive_summary = _measure(analyses.executive_summary)
-monthly_trend = _measure(analyses.monthly_trend)
-district_summary = _measure(analyses.district_summary)
-top_zip_hotspots = _measure(analyses.top_zip_hotspots)
-hazmat_hotspots = _measure(analyses.hazmat_hotspots)
-most_improved_zips = _measure(analyses.most_improved_zips)
-region_summary = _measure(analyses.region_summary)
-geography_drilldown = _measure(analyses.geography_drilldown)
-hazmat_requests = _measure(analyses.hazmat_requests)
-enforcement_window = _measure(analyses.enforcement_window)
-category_ranking = _measure(analyses.category_ranking)
-bulk_item_requests = _measure(analyses.bulk_item_requests)
-counter_trend_categories = _measure(analyses.counter_trend_categories)
-category_growth = _measure(analyses.category_growth)
-region_category_matrix = _measure(analyses.region_category_matrix)
-top_location_per_region = _measure(analyses.top_location_per_region)
-day_hour_heatmap = _measure(analyses.day_hour_heatmap)
-slot_spike_ratio = _measure(analyses.slot_spike_ratio)
-peak_hours = _measure(analyses.peak_hours)
-weekly_volume = _measure(analyses.weekly_volume)
-same_period_last_year = _measure(analyses.same_period_last_year)
-monthly_closure_trend = _measure(analyses.monthly_closure_trend)
-channel_shift = _measure(analyses.channel_shift)
-temporal_coverage = _measure(analyses.temporal_coverage)
+period_change = _measure(measures.period_change, "CreatedDateOnly")
+requests_ytd = _measure(measures.requests_ytd, "CreatedDateOnly")
+ytd_vs_prior_year = _measure(measures.ytd_vs_prior_year, "CreatedDateOnly")
+zip_year_comparison = _measure(measures.zip_year_comparison, "CreatedDateOnly", "ZIPCode")
+zip_change_rank = _measure(measures.zip_change_rank, "CreatedDateOnly", "ZIPCode")
+total_requests = _measure(measures.total_requests, "CreatedDateOnly", "ZIPCode")
+distinct_zips = _measure(measures.distinct_zips, "ZIPCode")
+
+closure_rate = _measure(analyses.closure_rate, "Region", "IsClosed")
+open_backlog = _measure(analyses.open_backlog, "Region", "StatusCategory")
+executive_summary = _measure(analyses.executive_summary, "CreatedDateOnly", "IsClosed", "StatusCategory")
+monthly_trend = _measure(analyses.monthly_trend, "CreatedDateOnly")
+district_summary = _measure(analyses.district_summary, "CreatedDateOnly", "CouncilDistrict", "IsClosed", "StatusCategory")
+top_zip_hotspots = _measure(analyses.top_zip_hotspots, "ZIPCode")
+hazmat_hotspots = _measure(analyses.hazmat_hotspots, "ZIPCode", "TypeCategory")
+most_improved_zips = _measure(analyses.most_improved_zips, "CreatedDateOnly", "ZIPCode")
+region_summary = _measure(analyses.region_summary, "CreatedDateOnly", "Region")
+geography_drilldown = _measure(analyses.geography_drilldown, "Region", "CouncilDistrict", "ZIPCode")
+hazmat_requests = _measure(analyses.hazmat_requests, "Region", "TypeCategory")
+enforcement_window = _measure(analyses.enforcement_window, "CreatedDateOnly", "Hour", "Region")
+category_ranking = _measure(analyses.category_ranking, "DumpType", "TypeCategory")
+bulk_item_requests = _measure(analyses.bulk_item_requests, "CreatedDateOnly", "ViolationType")
+counter_trend_categories = _measure(analyses.counter_trend_categories, "CreatedDateOnly", "ViolationType")
+category_growth = _measure(analyses.category_growth, "CreatedDateOnly", "DumpType")
+region_category_matrix = _measure(analyses.region_category_matrix, "Region", "TypeCategory")
+top_location_per_region = _measure(analyses.top_location_per_region, "Region", "LocationType")
+day_hour_heatmap = _measure(analyses.day_hour_heatmap, "CreatedDateOnly", "Hour")
+slot_spike_ratio = _measure(analyses.slot_spike_ratio, "CreatedDateOnly", "Hour")
+peak_hours = _measure(analyses.peak_hours, "CreatedDateOnly", "Hour")
+weekly_volume = _measure(analyses.weekly_volume, "CreatedDateOnly")
+same_period_last_year = _measure(analyses.same_period_last_year, "CreatedDateOnly")
+monthly_closure_trend = _measure(analyses.monthly_closure_trend, "CreatedDateOnly", "IsClosed")
+channel_shift = _measure(analyses.channel_shift, "CreatedDateOnly", "SourceCategory")
+temporal_coverage = _measure(analyses.temporal_coverage, "CreatedDateOnly")
 
 
 # The four dashboard pages and the tables each one shows.
@@ -169,23 +173,14 @@ PAGE_ROWS = T.StructType(
 def dashboard_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh all four dashboard pages in one job.
 
-    The wide fact is written once to the work folder and every page table
-    aggregates that copy, so the raw export is cleaned and keyed only once.
+    Requests are counted once per day, hour and attribute values, and every
+    page table aggregates that written copy.
     Each page's tables land under ``<output>/<page>/<table>`` as Parquet.
     """
     out = output or work_dir(spark, "dashboard_extract")
-    s = common.star(spark, data_dir)
-    wide = materialize(s.wide, f"{out}/_wide_fact")
-    frozen = ReportingStar(
-        calendar=s.calendar,
-        geography=s.geography,
-        dump_type=s.dump_type,
-        dump_location=s.dump_location,
-        status=s.status,
-        source=s.source,
-        wide=wide,
-    )
-    built = {f"{page}/{name}": fn(frozen) for page, tables in DASHBOARD_PAGES.items() for name, fn in tables.items()}
+    totals = common.totals(spark, data_dir, "CreatedDateOnly", "Hour", *ATTRIBUTES)
+    totals = replace(totals, wide=materialize(totals.wide, work_dir(spark, "dashboard_totals")))
+    built = {f"{page}/{name}": fn(totals) for page, tables in DASHBOARD_PAGES.items() for name, fn in tables.items()}
     counts = write_parquet_tables(built, out)
     rows = [(key.split("/")[0], key.split("/")[1], n) for key, n in counts.items()]
     return spark.createDataFrame(rows, PAGE_ROWS)
