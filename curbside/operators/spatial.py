@@ -94,16 +94,14 @@ def _lookup_side(lookup: DataFrame, max_vertices: int) -> DataFrame:
     return F.broadcast(lookup) if stored <= max_vertices else lookup
 
 
-def containing_zone(layer: str, px: str, py: str) -> Column:
-    """Smallest zone_id of ``layer`` among the candidates that contain the point."""
+def containing_zones(layer: str, px: str, py: str) -> Column:
+    """The zone_ids of ``layer`` among the candidates that contain the point."""
     box = (
         f"c.layer = '{layer}' AND {px} >= c.minx AND {px} <= c.maxx "
         f"AND {py} >= c.miny AND {py} <= c.maxy"
     )
     inside = polygon_contains_sql("c.rings", px, py)
-    return F.expr(
-        f"array_min(transform(filter({_CANDS}, c -> {box} AND {inside}), c -> c.zone_id))"
-    )
+    return F.expr(f"transform(filter({_CANDS}, c -> {box} AND {inside}), c -> c.zone_id)")
 
 
 def locate(
@@ -115,8 +113,11 @@ def locate(
     when: Column | None = None,
     cell: float | None = None,
     max_broadcast_vertices: int = DEFAULT_MAX_BROADCAST_VERTICES,
+    every: bool = False,
 ) -> DataFrame:
-    """Add ``<layer>_zone`` (containing zone_id or null) for each layer.
+    """Add ``<layer>_zone`` for each layer: the containing zone_id, the smallest if there are several, or null.
+
+    With ``every``, add ``<layer>_zones`` instead: all containing zone_ids.
 
     Only rows with both coordinates (and ``when``, if given) look up a
     cell; the others join nothing and get nulls.  Row count is unchanged.
@@ -138,7 +139,11 @@ def locate(
     joined = keyed.join(lookup, [_CX, _CY], "left")
     # Refer to the coordinates by name inside the lambdas.
     px, py = f"`{lon}`", f"`{lat}`"
-    out = joined.withColumns({f"{layer}_zone": containing_zone(layer, px, py) for layer in layers})
+    found = {layer: containing_zones(layer, px, py) for layer in layers}
+    if every:
+        out = joined.withColumns({f"{layer}_zones": zones_ for layer, zones_ in found.items()})
+    else:
+        out = joined.withColumns({f"{layer}_zone": F.array_min(zones_) for layer, zones_ in found.items()})
     return out.drop(_CX, _CY, _CANDS)
 
 
@@ -202,6 +207,20 @@ def points_outside_zones(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     ).select("service_request_number", "latitude", "longitude", "zip_code")
 
 
+def zip_conflicts(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
+    """Rows whose stated ZIP is none of the ZIP polygons that contain their point, with the smallest of those.
+
+    Where polygons overlap, any of them confirms the stated ZIP.  Points
+    outside all polygons say nothing about it and are left out.
+    """
+    stated = clean.where("zip_code is not null and latitude is not null and longitude is not null")
+    inside = F.col("zip_zones")
+    located = locate(stated, zones, ("zip",), every=True, **kw)
+    return located.where((F.size(inside) > 0) & ~F.array_contains(inside, F.col("zip_code"))).select(
+        "service_request_number", "latitude", "longitude", "zip_code", F.array_min(inside).alias("zip_containing")
+    )
+
+
 def zip_completeness(imputed: DataFrame) -> DataFrame:
     """ZIP completeness before and after imputation, in one aggregate."""
     src = F.col("zip_source")

@@ -18,7 +18,7 @@ from curbside.operators import analyses, measures
 from curbside.operators.reporting import ATTRIBUTES, unresolved_keys
 from curbside.plans import common
 from curbside.session import work_dir
-from curbside.sources.export import materialize, write_parquet_tables
+from curbside.sources.export import materialize, new_run, write_parquet_tables
 
 
 def reporting_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,25 +56,25 @@ def reporting_star_build(spark: SparkSession, data_dir: str, output: str | None
     fails the job, before the dimensions are written, if any key did not
     resolve to exactly one dimension row.
     """
-    out = output or work_dir(spark, "reporting_star_build")
-    s = common.star(spark, data_dir)
-    tables = s.tables()
-    fact = materialize(tables.pop("Fact_IllegalDumping"), f"{out}/Fact_IllegalDumping")
-    check = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_if(unresolved_keys(fact)).alias("bad")).first()
-    if check["bad"]:
-        raise ValueError(f"{check['bad']} fact rows have a key that resolves to no dimension row")
-    for name, key in (
-        ("Dim_Geography", "GeographyKey"),
-        ("Dim_DumpType", "CategoryKey"),
-        ("Dim_DumpLocation", "CategoryKey"),
-        ("Dim_Status", "StatusKey"),
-        ("Dim_RequestSource", "IntakeKey"),
-    ):
-        dup = tables[name].groupBy(key).count().where("count > 1").limit(1).count()
-        if dup:
-            raise ValueError(f"{name} repeats a value of {key}")
-    counts = {"Fact_IllegalDumping": int(check["rows"])}
-    counts.update(write_parquet_tables(tables, out))
+    with new_run(spark, output or work_dir(spark, "reporting_star_build")) as out:
+        s = common.star(spark, data_dir)
+        tables = s.tables()
+        fact = materialize(tables.pop("Fact_IllegalDumping"), f"{out}/Fact_IllegalDumping")
+        check = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_if(unresolved_keys(fact)).alias("bad")).first()
+        if check["bad"]:
+            raise ValueError(f"{check['bad']} fact rows have a key that resolves to no dimension row")
+        for name, key in (
+            ("Dim_Geography", "GeographyKey"),
+            ("Dim_DumpType", "CategoryKey"),
+            ("Dim_DumpLocation", "CategoryKey"),
+            ("Dim_Status", "StatusKey"),
+            ("Dim_RequestSource", "IntakeKey"),
+        ):
+            dup = tables[name].groupBy(key).count().where("count > 1").limit(1).count()
+            if dup:
+                raise ValueError(f"{name} repeats a value of {key}")
+        counts = {"Fact_IllegalDumping": int(check["rows"])}
+        counts.update(write_parquet_tables(tables, out))
     return spark.createDataFrame(sorted(counts.items()), TABLE_ROWS)
 
 
@@ -175,12 +175,12 @@ def dashboard_extract(spark: SparkSession, data_dir: str, output: str | None = N
 
     Requests are counted once per day, hour and attribute values, and every
     page table aggregates that written copy.
-    Each page's tables land under ``<output>/<page>/<table>`` as Parquet.
+    Each page's tables land under ``<page>/<table>`` of a new run in ``output``, as Parquet.
     """
-    out = output or work_dir(spark, "dashboard_extract")
     totals = common.totals(spark, data_dir, "CreatedDateOnly", "Hour", *ATTRIBUTES)
     totals = replace(totals, wide=materialize(totals.wide, work_dir(spark, "dashboard_totals")))
     built = {f"{page}/{name}": fn(totals) for page, tables in DASHBOARD_PAGES.items() for name, fn in tables.items()}
-    counts = write_parquet_tables(built, out)
+    with new_run(spark, output or work_dir(spark, "dashboard_extract")) as out:
+        counts = write_parquet_tables(built, out)
     rows = [(key.split("/")[0], key.split("/")[1], n) for key, n in counts.items()]
     return spark.createDataFrame(rows, PAGE_ROWS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators import spatial
 from curbside.plans import common
 from curbside.session import work_dir
-from curbside.sources.export import materialize
+from curbside.sources.export import materialize, new_run
 
 
 def zip_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -16,8 +16,8 @@ def zip_imputation(spark: SparkSession, data_dir: str, output: str | None = None
     Returns the ZIP imputation report read back from the written table.
     """
     enriched = common.enriched(spark, data_dir)
-    out = output or work_dir(spark, "zip_imputation")
-    written = materialize(enriched, out)
+    with new_run(spark, output or work_dir(spark, "zip_imputation")) as out:
+        written = materialize(enriched, out)
     return written.select("service_request_number", "latitude", "longitude", "zip_before", "zip", "zip_source")
 
 
@@ -28,8 +28,9 @@ def district_precinct_imputation(spark: SparkSession, data_dir: str, output: str
     """
     clean = common.cleaned(spark, data_dir, fill_unknown=False)
     filled = spatial.impute_district_precinct(clean, common.zones(spark, data_dir))
-    out = output or work_dir(spark, "district_precinct_imputation")
-    return materialize(filled, out).select(
+    with new_run(spark, output or work_dir(spark, "district_precinct_imputation")) as out:
+        written = materialize(filled, out)
+    return written.select(
         "service_request_number", "council_district", "district_source", "police_precinct", "precinct_source"
     )
 
@@ -42,3 +43,8 @@ def zip_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_outside_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with valid coordinates outside every ZIP polygon."""
     return spatial.points_outside_zones(common.cleaned(spark, data_dir), common.zones(spark, data_dir))
+
+
+def zip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose stated ZIP contradicts their coordinates."""
+    return spatial.zip_conflicts(common.cleaned(spark, data_dir), common.zones(spark, data_dir))

@@ -2,16 +2,20 @@
 
 Each table is one directory of part files written by the executors in
 parallel; row counts come from ``observe`` on the write itself, so no second
-pass over the data is needed.  Writers never replace an existing folder:
-jobs write into fresh folders, and a caller's folder that already exists
-raises instead of being deleted.
+pass over the data is needed.  Writers never delete: a job that is run again
+into the same output folder adds a run of its own, which replaces the earlier
+one for readers of ``latest_run`` once all of it is written.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Tables written at the same time.  Each write is its own Spark job; small
@@ -19,6 +23,21 @@ from pyspark.sql import functions as F
 CONCURRENT_WRITES = 4
 
 
+@contextmanager
+def new_run(spark: SparkSession, output: str) -> Iterator[str]:
+    """A new folder under ``output`` to write to; it is the latest run once the block ends without an error."""
+    output = output.rstrip("/")
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    yield f"{output}/{name}"
+    spark.createDataFrame([(name,)], "run string").coalesce(1).write.mode("append").parquet(f"{output}/runs")
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The folder of the latest complete run under ``output``."""
+    output = output.rstrip("/")
+    return f"{output}/{spark.read.parquet(f'{output}/runs').agg(F.max('run')).first()[0]}"
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> int:
     """Write ``df`` to ``path`` and return the number of rows written."""
     obs = Observation()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import forecast, quality
 from curbside.plans import common, reporting
+from curbside.sources.export import latest_run
 from test_measures import make_star
 
 
@@ -61,9 +62,10 @@ def test_dashboard_extract_round_trip(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.001"
     written = {(r["page"], r["table_name"]): r["rows"] for r in reporting.dashboard_extract(spark, data_dir, scratch_dir).collect()}
     assert len(written) == sum(len(t) for t in reporting.DASHBOARD_PAGES.values())
-    back = spark.read.parquet(f"{scratch_dir}/temporal/day_hour_heatmap")
+    first = latest_run(spark, scratch_dir)
+    back = spark.read.parquet(f"{first}/temporal/day_hour_heatmap")
     direct = reporting.day_hour_heatmap(spark, data_dir)
     assert back.count() == written[("temporal", "day_hour_heatmap")] == 168
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
-    summary = spark.read.parquet(f"{scratch_dir}/executive/executive_summary").first()
+    summary = spark.read.parquet(f"{first}/executive/executive_summary").first()
     assert summary == reporting.executive_summary(spark, data_dir).first()

@@ -7,11 +7,13 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators import quality, star
 from curbside.operators.cleaning import clean_requests
 from curbside.plans import batch
+from curbside.sources.export import latest_run, new_run
 from curbside.sources.tables import INPUT_ORDER, RAW_COLUMNS, read_requests_table
 
 
@@ -121,11 +123,22 @@ def test_star_build_exports_when_gates_pass(spark, data_root, scratch_dir, monke
 
     monkeypatch.setattr(common, "cleaned", deduplicated)
     out = os.path.join(scratch_dir, "export")
+    earlier = batch.star_schema_build(spark, f"{data_root}/sf0.001", export_dir=out).collect()
+    first = latest_run(spark, out)
     rows = batch.star_schema_build(spark, f"{data_root}/sf0.001", export_dir=out).collect()
+    assert rows == earlier and latest_run(spark, out) > first
     assert [r["stage"] for r in rows[:5]] == ["gate"] * 5 and all(r["passed"] for r in rows)
     exported = {r["name"]: r["count"] for r in rows if r["stage"] == "export"}
     assert set(exported) == {"fact_illegal_dumping", "dim_date", "dim_location", "dim_category", "dim_intake", "dim_status"}
     for name, n in exported.items():
-        back = spark.read.option("header", True).option("escape", '"').csv(os.path.join(out, name))
+        back = spark.read.option("header", True).option("escape", '"').csv(f"{latest_run(spark, out)}/{name}")
         assert back.count() == n
-        assert glob.glob(os.path.join(out, name, "part-*"))
+        assert glob.glob(f"{latest_run(spark, out)}/{name}/part-*")
+
+
+def test_a_failed_run_leaves_the_latest_one(spark, scratch_dir):
+    with new_run(spark, scratch_dir) as complete:
+        spark.range(3).write.parquet(f"{complete}/numbers")
+    with pytest.raises(ValueError), new_run(spark, scratch_dir):
+        raise ValueError("stopped")
+    assert latest_run(spark, scratch_dir) == complete
