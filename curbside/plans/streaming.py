@@ -46,6 +46,11 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.hourly_intake(spark, run_version_stream(spark, data_dir, "stream_hourly_intake"))
 
 
+def feed_batch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many versions each feed batch brings behind the 72-hour bound, and how far behind."""
+    return fs.batch_lag(spark, run_version_stream(spark, data_dir, "feed_batch_lag"))
+
+
 def live_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every live request after streaming the whole feed."""
     out = run_status_stream(spark, data_dir, "live_request_status")

@@ -5,8 +5,8 @@ folder.  Two streaming jobs consume it:
 
 * ``start_version_stream`` keeps a table of distinct request versions (a
   redelivery adds nothing), a table of per-batch maximum modification
-  times, and hourly intake counts that tell on-time versions from versions
-  arriving behind the lateness bound.  Each micro-batch is handled in
+  times, and counts per hour and per feed batch that tell on-time versions
+  from versions arriving behind the lateness bound.  Each micro-batch is handled in
   ``foreachBatch``; every output is written under ``epoch=<id>/attempt=<id>`` with
   a commit marker, and only committed attempts of earlier epochs are read
   as state, so re-running an epoch after a crash adds an equal attempt of
@@ -149,11 +149,15 @@ def process_versions(micro: DataFrame, epoch: int, base: str, lateness: str = LA
     _write_epoch(versions, f"{base}/versions", epoch)
     _write_epoch(maxima, f"{base}/batch_max", epoch)
     late = F.coalesce(F.col("updated_at") < F.col("watermark"), F.lit(False))
-    hourly = (
-        versions.join(marks.select(F.col("batch_id").alias("first_batch_id"), "watermark"), "first_batch_id")
-        .groupBy(hour_start(F.col("updated_at")).alias("window_start"))
-        .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+    behind = F.when(late, F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("watermark")))
+    arrived = versions.join(marks.select(F.col("batch_id").alias("first_batch_id"), "watermark"), "first_batch_id")
+    hourly = arrived.groupBy(hour_start(F.col("updated_at")).alias("window_start")).agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")
     )
+    lag = arrived.groupBy(F.col("first_batch_id").alias("batch_id")).agg(
+        F.count("*").alias("versions"), F.count(behind).alias("late"), F.sum(behind).alias("behind"), F.max(behind).alias("most_behind")
+    )
+    _write_epoch(lag, f"{base}/lag", epoch)
     _write_epoch(hourly, f"{base}/hourly", epoch)
     versions.unpersist()
 
@@ -193,6 +197,21 @@ def hourly_intake(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def batch_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed batch: new versions, those behind the lateness bound, and by how many hours."""
+    batches = read_committed(spark, f"{base}/batch_max").select("batch_id").distinct()
+    parts = read_committed(spark, f"{base}/lag").groupBy("batch_id").agg(
+        *[F.sum(c).alias(c) for c in ("versions", "late", "behind")], F.max("most_behind").alias("most_behind")
+    )
+    return batches.join(parts, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
+        F.coalesce("late", F.lit(0)).cast("long").alias("late"),
+        (F.col("behind") / F.when(F.col("late") > 0, F.col("late")) / 3.6e9).alias("mean_hours_late"),
+        (F.col("most_behind") / 3.6e9).alias("max_hours_late"),
+    )
+
+
 # ----------------------------------------------------------- live status --
 
 
