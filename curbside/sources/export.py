@@ -44,7 +44,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "e
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         writer.format(fmt).save(path)
     return int(obs.get["rows"])
@@ -65,6 +65,12 @@ def write_csv_tables(tables: dict[str, DataFrame], directory: str, mode: str = "
     return write_tables(tables, directory, "csv", mode)
 
 
+def read_csv_tables(spark: SparkSession, tables: dict[str, DataFrame], directory: str) -> dict[str, DataFrame]:
+    """Read back what ``write_csv_tables`` wrote, with the types that ``tables`` had."""
+    options = {"header": True, "escape": '"', "multiLine": True}
+    return {name: spark.read.schema(df.schema).csv(f"{directory}/{name}", **options) for name, df in tables.items()}
+
+
 def write_parquet_tables(tables: dict[str, DataFrame], directory: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write each table as Parquet under ``directory/<name>``."""
     return write_tables(tables, directory, "parquet", mode)

@@ -80,19 +80,21 @@ def _as_text(df: DataFrame) -> list[Column]:
 
 
 def read_raw_requests(
-    spark: SparkSession, path: str, fmt: str = "parquet", with_order: bool = False
+    spark: SparkSession, path: str, fmt: str = "parquet", with_order: bool = False, multi_line: bool = False
 ) -> DataFrame:
     """Raw request export, every column as text.
 
     ``with_order`` adds ``_input_order``, a struct of the file path and the
     row's position in its file, so that keep-first rules follow the stored
-    order no matter how the scan is split.
+    order no matter how the scan is split.  ``multi_line`` reads CSV fields that
+    hold line breaks; Spark then cannot split a file, so export such data as
+    several files.
     """
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("inferSchema", False)
             .csv(path)
         )
