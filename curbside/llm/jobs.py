@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from curbside.llm import (
     decontamination,
+    fill_in_middle,
     language,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    site_style,
     token_counts,
     token_files,
     toxicity,
@@ -113,3 +116,36 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def line_infills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle lines moved to the end, as digests of the result and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, data_dir).select("doc_id", "text"), seed=7, percent=100, spm_percent=50)
+    fim = F.col("fim")
+    return moved.select(
+        "doc_id",
+        *[fim[c].alias(c) for c in ("n", "form", "prefix_chars", "middle_chars")],
+        F.sha2(fim["output"], 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(fim["output"], fim["form"]), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = site_style.main_text(_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document of ``docs``: their number, the one with the most periods, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.document_runs(docs, min_length=6, min_exponent=4)
+    found = found.withColumn("longest", periodic_runs.longest_repetition(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
