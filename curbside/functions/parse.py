@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import strip
 
-# M/d/yyyy H:mm with one- or two-digit month, day and hour.
-_CREATED = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+# M/d/yyyy H:mm with one- or two-digit month, day and hour.  "$" would also
+# match before a line break at the end.
+_CREATED = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

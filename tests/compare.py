@@ -1,4 +1,4 @@
-"""Result comparison for tests: multiset equality with a float tolerance."""
+"""Result comparison for tests: multiset equality with a float tolerance, and the tables in DuckDB."""
 
 from __future__ import annotations
 
@@ -75,3 +75,13 @@ def diff(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, limit: int = 5) -> list
         if not all(same_value(p, q) for p, q in zip(x, y)):
             problems.append(f"{x} != {y}")
     return problems
+
+
+def duck(data_dir: str):
+    """DuckDB connection with the project's tables registered under their names."""
+    import duckdb
+
+    con = duckdb.connect()
+    for name in ("dumping_requests", "request_feed", "boundary_zones", "category_map"):
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return con

@@ -41,13 +41,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="curbside-run-")
-
-
-def duck(data_dir: str):
-    """DuckDB connection with the project's tables registered under their names."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name in ("dumping_requests", "request_feed", "boundary_zones", "category_map"):
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return con
