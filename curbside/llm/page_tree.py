@@ -26,11 +26,11 @@ ASIDE = frozenset(
     "aside audio button canvas dialog fieldset footer head iframe menu nav noscript object script select style svg template textarea title video".split()
 )
 # The same by what a class, id or role says.
-ASIDE_MAIN_IDS = ("article", "content", "main", "main-content")
-NAMES = re.compile(
+ASIDE_NAMES = re.compile(
     r"ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget"
 )
+# Ids of the element that holds a page's own text.
 MAIN_IDS = ("article", "content", "main", "main-content")
 NAMES = re.compile(r"[A-Z]?[a-z]+")
 
