@@ -35,3 +35,11 @@ def polygon_contains_sql(rings: str, px: str, py: str) -> str:
     hole = ring_contains_sql("h", px, py, "i1", "a1")
     holes = f"slice({rings}, 2, size({rings}) - 1)"
     return f"(size({rings}) > 0 AND {outline} AND NOT exists({holes}, h -> {hole}))"
+
+
+def on_edge_sql(rings: str, px: str, py: str) -> str:
+    """SQL: the point lies exactly on an edge of one of ``rings``."""
+    a, b = "r[k]", "r[(k + 1) % size(r)]"
+    within = " AND ".join(f"{p} BETWEEN least({a}.{c}, {b}.{c}) AND greatest({a}.{c}, {b}.{c})" for p, c in ((px, "x"), (py, "y")))
+    level = f"({b}.x - {a}.x) * ({py} - {a}.y) = ({b}.y - {a}.y) * ({px} - {a}.x)"
+    return f"exists({rings}, r -> exists(sequence(0, size(r) - 1), k -> {within} AND {level}))"

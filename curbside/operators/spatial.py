@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.geometry import polygon_contains_sql
+from curbside.functions.geometry import on_edge_sql, polygon_contains_sql
 
 # Bounds on the grid cell size in degrees when it is derived from the data.
 MIN_CELL_DEGREES = 0.0005
@@ -94,13 +94,15 @@ def _lookup_side(lookup: DataFrame, max_vertices: int) -> DataFrame:
     return F.broadcast(lookup) if stored <= max_vertices else lookup
 
 
-def containing_zones(layer: str, px: str, py: str) -> Column:
-    """The zone_ids of ``layer`` among the candidates that contain the point."""
+def containing_zones(layer: str, px: str, py: str, edges: bool = False) -> Column:
+    """The zone_ids of ``layer`` among the candidates that contain the point, or with ``edges`` touch it."""
     box = (
         f"c.layer = '{layer}' AND {px} >= c.minx AND {px} <= c.maxx "
         f"AND {py} >= c.miny AND {py} <= c.maxy"
     )
     inside = polygon_contains_sql("c.rings", px, py)
+    if edges:
+        inside = f"({inside} OR {on_edge_sql('c.rings', px, py)})"
     return F.expr(f"transform(filter({_CANDS}, c -> {box} AND {inside}), c -> c.zone_id)")
 
 
@@ -114,10 +116,12 @@ def locate(
     cell: float | None = None,
     max_broadcast_vertices: int = DEFAULT_MAX_BROADCAST_VERTICES,
     every: bool = False,
+    edges: bool = False,
 ) -> DataFrame:
     """Add ``<layer>_zone`` for each layer: the containing zone_id, the smallest if there are several, or null.
 
     With ``every``, add ``<layer>_zones`` instead: all containing zone_ids.
+    A point on an edge is in one of the zones that share it; with ``edges``, in all of them.
 
     Only rows with both coordinates (and ``when``, if given) look up a
     cell; the others join nothing and get nulls.  Row count is unchanged.
@@ -139,7 +143,7 @@ def locate(
     joined = keyed.join(lookup, [_CX, _CY], "left")
     # Refer to the coordinates by name inside the lambdas.
     px, py = f"`{lon}`", f"`{lat}`"
-    found = {layer: containing_zones(layer, px, py) for layer in layers}
+    found = {layer: containing_zones(layer, px, py, edges) for layer in layers}
     if every:
         out = joined.withColumns({f"{layer}_zones": zones_ for layer, zones_ in found.items()})
     else:
