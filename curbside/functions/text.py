@@ -41,11 +41,6 @@ EDGE_SPACE_CHARS = (
 )
 
 
-def null_tokens(c: Column) -> Column:
-    """Null for empty fields and whole-field null markers; other text unchanged."""
-    return F.when(~c.isin(*NULL_TOKENS), c)
-
-
 def strip(c: Column) -> Column:
     """Remove Unicode white space at both ends (``trim`` alone removes only spaces)."""
     return F.btrim(c, F.lit(EDGE_SPACE_CHARS))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.parse import extract_zip, finite, number_text, parse_created_ts, whole
-from curbside.functions.text import null_tokens, std_text
+from curbside.functions.text import NULL_TOKENS, std_text
 from curbside.sources.tables import INPUT_ORDER, RAW_COLUMNS
 
 # Text columns that cleaning fills with a placeholder when missing.
@@ -51,6 +51,10 @@ CLEAN_COLUMNS = (
     "hour",
 )
 
+# As one SQL text: sixteen columns times nineteen separate literals would take
+# longer to declare than to evaluate on a small table.
+NULL_TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+
 _TYPED = ("created_date", "latitude", "longitude", "zip_code", "council_district")
 
 
@@ -72,7 +76,7 @@ def with_null_tokens(raw: DataFrame, passthrough: tuple[str, ...] = ()) -> DataF
     """Whole-field null markers and empty fields to null, in every raw column."""
     conformed = conform_raw(raw, passthrough)
     return conformed.select(
-        *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS],
+        *[F.expr(f"CASE WHEN `{c}` NOT IN ({NULL_TOKENS_SQL}) THEN `{c}` END").alias(c) for c in RAW_COLUMNS],
         *[c for c in conformed.columns if c not in RAW_COLUMNS],
     )
 

@@ -1,63 +1,85 @@
 """Streaming jobs over the stored feed table.
 
-Each job reads ``request_feed`` from ``data_dir`` as a file stream with the
-declared feed schema, runs it to completion with an available-now trigger
-and a checkpoint under the work folder, and returns the resulting table.
-Pointed at a landing folder that receives one file per daily batch, the
-same jobs run continuously (``available_now=False``) and resume from their
-checkpoints after a stop.
+Each job replays ``request_feed`` from ``data_dir`` into a landing folder, a few
+files in the order of their batches, and streams one file per micro-batch with
+an available-now trigger and a checkpoint under the work folder.  Pointed at a
+landing folder that receives one file per daily batch, the same streams run
+continuously (``available_now=False``) and resume from their checkpoints after a stop.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from curbside.plans import common
 from curbside.session import work_dir
+from curbside.streaming import daily_totals
 from curbside.streaming import feed_stream as fs
 
 
-def feed_source(data_dir: str) -> str:
-    """Glob that matches the stored feed table (a file source needs a folder or glob)."""
-    return f"{data_dir.rstrip('/')}/request_[f]eed.parquet"
+# Files that the stored feed is replayed as; state crosses from each to the next.
+LANDED_FILES = 3
 
 
-def run_version_stream(spark: SparkSession, data_dir: str, job: str) -> str:
-    base = work_dir(spark, job)
-    query = fs.start_version_stream(fs.read_feed_stream(spark, feed_source(data_dir)), f"{base}/out", f"{base}/checkpoint")
-    query.awaitTermination()
-    return f"{base}/out"
+def land_feed(spark: SparkSession, data_dir: str, landing: str, files: int = LANDED_FILES) -> DataFrame:
+    """Write the stored feed to ``landing``, earlier batches first, and return it as a stream of one file per micro-batch.
+
+    The files are written one after the other, because a file stream takes them by age.
+    """
+    feed = common.feed(spark, data_dir)
+    shares = [i / files for i in range(1, files)]
+    ends = feed.agg(F.percentile_approx("batch_id", shares, 1000)).first()[0] or []
+    for low, high in zip([None, *ends], [*ends, None]):
+        after = F.lit(True) if low is None else F.col("batch_id") > low
+        upto = F.lit(True) if high is None else F.col("batch_id") <= high
+        feed.where(after & upto).coalesce(1).write.mode("append").parquet(landing)
+    return fs.read_feed_stream(spark, landing, max_files_per_trigger=1)
 
 
-def run_status_stream(spark: SparkSession, data_dir: str, job: str) -> str:
+def run_stream(spark: SparkSession, data_dir: str, job: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
+    """Run a stream over the whole feed; returns the folder with its output."""
     base = work_dir(spark, job)
-    query = fs.start_status_stream(fs.read_feed_stream(spark, feed_source(data_dir)), f"{base}/out", f"{base}/checkpoint")
-    query.awaitTermination()
+    start(land_feed(spark, data_dir, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return f"{base}/out"
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct request versions ingested from the feed stream."""
-    return fs.ingested_versions(spark, run_version_stream(spark, data_dir, "feed_stream_ingest"))
+    return fs.ingested_versions(spark, run_stream(spark, data_dir, "feed_stream_ingest", fs.start_version_stream))
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per modification hour, on time versus behind the 72-hour bound."""
-    return fs.hourly_intake(spark, run_version_stream(spark, data_dir, "stream_hourly_intake"))
+    return fs.hourly_intake(spark, run_stream(spark, data_dir, "stream_hourly_intake", fs.start_version_stream))
 
 
 def feed_batch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many versions each feed batch brings behind the 72-hour bound, and how far behind."""
-    return fs.batch_lag(spark, run_version_stream(spark, data_dir, "feed_batch_lag"))
+    return fs.batch_lag(spark, run_stream(spark, data_dir, "feed_batch_lag", fs.start_version_stream))
 
 
 def live_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every live request after streaming the whole feed."""
-    out = run_status_stream(spark, data_dir, "live_request_status")
+    out = run_stream(spark, data_dir, "live_request_status", fs.start_status_stream)
     return fs.current_status(spark, out).select("service_request_number", "status", "updated_at", "versions")
 
 
 def stream_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live open backlog per ZIP from the streamed current request states."""
-    out = run_status_stream(spark, data_dir, "stream_open_backlog")
+    out = run_stream(spark, data_dir, "stream_open_backlog", fs.start_status_stream)
     return fs.open_backlog_by_zip(fs.current_status(spark, out), common.category_map(spark, data_dir))
+
+
+def live_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and year-to-date requests per ZIP: the export's totals, moved along by the streamed feed."""
+    zones = common.zones(spark, data_dir)
+
+    def start(stream: DataFrame, base: str, checkpoint: str) -> StreamingQuery:
+        daily_totals.start_from_export(common.cleaned(spark, data_dir), zones, base)
+        return daily_totals.start_totals_stream(stream, base, checkpoint, zones)
+
+    return daily_totals.daily_totals(spark, run_stream(spark, data_dir, "live_daily_totals", start))
