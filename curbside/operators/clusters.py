@@ -28,27 +28,20 @@ from curbside.session import work_dir
 from curbside.sources.export import materialize
 
 
-
 def coordinate_cells(fact: DataFrame) -> DataFrame:
     """Distinct coordinate keys with their integer grid cells and request counts.
 
-    Coordinate keys are the keys of rows with both coordinates.  A key's
-    cell is its latitude and longitude times 10,000, rounded, which equals
+    Coordinate keys are the keys of rows with both coordinates; an address never
+    equals one.  A key's cell is its latitude and longitude times 10,000, rounded, which equals
     the cleaned coordinates scaled and rounded half to even, so the cell
     comes from the numbers rather than from parsing the key text.
     """
-    coords = fact.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    cells = coords.select(
-        "location_key",
-        grid_cell(F.col("latitude")).alias("cy"),
-        grid_cell(F.col("longitude")).alias("cx"),
-    )
-    counts = cells.groupBy("location_key").agg(
-        F.count(F.lit(1)).alias("requests"), F.first("cy").alias("cy"), F.first("cx").alias("cx")
-    )
-    return counts.select(F.col("location_key").alias("key"), "cy", "cx", "requests").where(
-        F.col("cy").isNotNull() & F.col("cx").isNotNull()
+    counts = fact.groupBy("location_key").agg(
+        F.count(F.lit(1)).alias("requests"), F.first(grid_cell(F.col("latitude"))).alias("cy"), F.first(grid_cell(F.col("longitude"))).alias("cx")
     )
+    # Written before it is filtered: a filter would move into the scan and clean every coordinate again for itself.
+    counts = materialize(counts, work_dir(fact.sparkSession, "coordinate_cells"))
+    return counts.where("cy is not null and cx is not null").select(F.col("location_key").alias("key"), "cy", "cx", "requests")
 
 
 def adjacency(cells: DataFrame) -> DataFrame:

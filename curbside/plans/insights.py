@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators import clusters, forecast, sketches
+from curbside.operators import clusters, forecast, shifts, sketches
 from curbside.operators.reporting import RequestTotals
 from curbside.plans import common
 from curbside.session import work_dir
@@ -41,6 +41,11 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.volume_forecast(_regional_totals(spark, data_dir))
 
 
+def lasting_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods between lasting changes of the weekly request volume, per region."""
+    return shifts.lasting_volume_shifts(common.totals(spark, data_dir, "CreatedDateOnly", "Region"))
+
+
 def volume_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and regions with unusual request volume."""
     return forecast.volume_anomaly_days(_regional_totals(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.operators import analyses, measures
+from curbside.operators import analyses, measures, reporting
 from curbside.operators.reporting import ATTRIBUTES, unresolved_keys
 from curbside.plans import common
 from curbside.session import work_dir
@@ -26,6 +26,16 @@ def reporting_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.star(spark, data_dir).fact
 
 
+def calendar_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the gap-free reporting calendar, and beside it the filing dates that it lacks (``missing_dates``)."""
+    calendar = reporting.calendar_dimension(spark)
+    filed = common.cleaned(spark, data_dir).groupBy(F.to_date("created_ts").alias("Date")).agg(F.count("*").alias("requests"))
+    with new_run(spark, output or work_dir(spark, "calendar_dimension")) as out:
+        missing = filed.join(calendar, "Date", "left_anti").where("Date is not null")
+        write_parquet_tables({"Dim_Date": calendar, "missing_dates": missing}, out)
+    return spark.read.parquet(f"{out}/Dim_Date")
+
+
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.star(spark, data_dir).geography
 
