@@ -22,12 +22,12 @@ def parse_created_ts(c: Column) -> Column:
     Built from the matched parts with ``try_make_timestamp_ntz`` so that the
     result never depends on the session time zone.
     """
-    parts = F.split(c, "[/ :]", 5)
-
-    def part(i: int) -> Column:
-        return parts[i].try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0))
+    # Plain text functions: a split by pattern would compile the pattern for every part of every row.
+    time = F.substring_index(c, "/", -1)  # yyyy H:mm
+    clock = F.substring_index(time, " ", -1)
+    month, day = F.substring_index(c, "/", 1), F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    parts = (F.substring(time, 1, 4), month, day, F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1))
+    ts = F.try_make_timestamp_ntz(*[part.try_cast("int") for part in parts], F.lit(0))
     return F.when(c.rlike(_CREATED), ts)
 
 

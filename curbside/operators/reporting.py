@@ -6,10 +6,8 @@ That small result is written once to the shared work folder (counted on the way)
 and each dimension is broadcast into the fact's key-assignment join only
 when its count is under the bound; otherwise the join is shuffled.
 
-Surrogate keys number the sorted distinct values with ``row_number``: in
-one window when the measured dimension is small (tens to thousands of
-rows, never fact rows), across tasks with range partitioning and
-per-partition offsets when it is large.
+Surrogate keys number the sorted distinct values in one window: these are
+class values and combinations of zones, never fact rows.
 """
 
 from __future__ import annotations
@@ -119,6 +117,44 @@ def _numbered(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return df.withColumn(key, F.row_number().over(w).cast("int"))
 
 
+def _classed(values: DataFrame, column: str, name: str, category_map: DataFrame, mapping: str) -> DataFrame:
+    """Distinct values of ``column`` as ``name``, each with its row of the category map."""
+    classes = class_map(category_map, mapping)
+    named = values.select(F.col(column).alias(name)).distinct()
+    return named.join(classes, named[name] == classes["source_value"], "left")
+
+
+def dump_type_dimension(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Dump types of the cleaned ``requests``, classed and numbered; unmapped ones are ``Other``."""
+    types = _classed(requests, "dump_description", "DumpType", category_map, "dump_type")
+    # A mapped type may have no violation type, and keeps none.
+    violation = F.when(F.col("source_value").isNotNull(), F.col("violation_type")).otherwise(F.lit(OTHER))
+    types = types.select("DumpType", violation.alias("ViolationType"), F.coalesce("class_name", F.lit(OTHER)).alias("TypeCategory"))
+    return _numbered(types, "CategoryKey", ["DumpType"]).select("CategoryKey", *types.columns)
+
+
+def dump_location_dimension(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Kinds of dump location, classed and numbered."""
+    places = _classed(requests, "violation_location", "LocationType", category_map, "dump_location")
+    places = places.select("LocationType", F.coalesce("class_name", F.lit(OTHER)).alias("LocationCategory"))
+    return _numbered(places, "CategoryKey", ["LocationType"]).select("CategoryKey", *places.columns)
+
+
+def status_dimension(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Statuses, classed and numbered, and whether each counts as closed."""
+    statuses = _classed(requests, "status", "Status", category_map, "status")
+    closed = F.coalesce("is_closed", F.lit(False)).alias("IsClosed")
+    statuses = statuses.select("Status", F.coalesce("class_name", F.lit(OTHER)).alias("StatusCategory"), closed)
+    return _numbered(statuses, "StatusKey", ["Status"]).select("StatusKey", *statuses.columns)
+
+
+def source_dimension(requests: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Intake channels, classed and numbered."""
+    sources = _classed(requests, "method_received", "Source", category_map, "request_source")
+    sources = sources.select("Source", F.coalesce("class_name", F.lit(OTHER)).alias("SourceCategory"))
+    return _numbered(sources, "IntakeKey", ["Source"]).select("IntakeKey", *sources.columns)
+
+
 # Grouping sets of the enriched requests, one per value dimension.
 _DIM_SETS = {
     "geography": ("zip", "council_district", "police_precinct"),
@@ -268,47 +304,10 @@ def reporting_star(
         ["ZIPCode", "CouncilDistrict", "Region"],
     ).select("GeographyKey", "ZIPCode", "CouncilDistrict", "Region", F.lit(city).alias("City"), F.lit(state).alias("State"))
 
-    def classed(name: str, column: str, value_name: str, mapping: str) -> DataFrame:
-        m = class_map(category_map, mapping)
-        vals = of(name).select(F.col(column).alias(value_name))
-        return vals.join(m, vals[value_name] == m["source_value"], "left")
-
-    dt = classed("dump_type", "dump_description", "DumpType", "dump_type")
-    matched = F.col("source_value").isNotNull()
-    dump_type = _numbered(
-        dt.select(
-            "DumpType",
-            F.when(matched, F.col("violation_type")).otherwise(F.lit(OTHER)).alias("ViolationType"),
-            F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("TypeCategory"),
-        ),
-        "CategoryKey",
-        ["DumpType"],
-    ).select("CategoryKey", "DumpType", "ViolationType", "TypeCategory")
-
-    dl = classed("dump_location", "violation_location", "LocationType", "dump_location")
-    dump_location = _numbered(
-        dl.select("LocationType", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("LocationCategory")),
-        "CategoryKey",
-        ["LocationType"],
-    ).select("CategoryKey", "LocationType", "LocationCategory")
-
-    st = classed("status", "status", "Status", "status")
-    status = _numbered(
-        st.select(
-            "Status",
-            F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("StatusCategory"),
-            F.coalesce(F.col("is_closed"), F.lit(False)).alias("IsClosed"),
-        ),
-        "StatusKey",
-        ["Status"],
-    ).select("StatusKey", "Status", "StatusCategory", "IsClosed")
-
-    so = classed("source", "method_received", "Source", "request_source")
-    source = _numbered(
-        so.select("Source", F.coalesce(F.col("class_name"), F.lit(OTHER)).alias("SourceCategory")),
-        "IntakeKey",
-        ["Source"],
-    ).select("IntakeKey", "Source", "SourceCategory")
+    dump_type = dump_type_dimension(of("dump_type"), category_map)
+    dump_location = dump_location_dimension(of("dump_location"), category_map)
+    status = status_dimension(of("status"), category_map)
+    source = source_dimension(of("source"), category_map)
 
     def side(df: DataFrame, name: str) -> DataFrame:
         return broadcast_if_small(df, max_broadcast_rows, rows=sizes.get(name, 0))

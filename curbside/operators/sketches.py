@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.session import work_dir
+from curbside.sources.export import materialize
+
 # log2 of the HLL sketch's register count: relative standard error about
 # 1.04 / 2**7, so a 5 % bound is six standard errors away.
 HLL_LG_K = 14
@@ -49,12 +52,11 @@ def heavy_hitters(fact: DataFrame, key: str = "location_key", k: int = 20, min_s
     """Keys holding the largest shares of all rows (at most ``k``).
 
     A key appears only if its count is at least ``min_share`` of all rows;
-    the largest ``k`` of those are returned with their counts.  The total is
-    a scalar count, so the per-key table is filtered in place and only the
-    few survivors reach the final top-k.
+    the largest ``k`` of those are returned with their counts.  The counts per key
+    are written once; their sum is the total that they are measured by.
     """
-    total = fact.count()
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    kept = counts.where(F.col("n") >= F.lit(total * min_share))
+    counts = materialize(fact.groupBy(key).agg(F.count(F.lit(1)).alias("n")), work_dir(fact.sparkSession, "heavy_hitters"))
+    total = F.broadcast(counts.agg(F.sum("n").alias("total")))
+    kept = counts.join(total).where(F.col(key).isNotNull() & (F.col("n") >= F.col("total") * min_share))
     top = kept.orderBy(F.desc("n"), F.asc(key)).limit(k)
     return top.select(key, F.col("n").cast("double").alias("est_requests"))

@@ -8,14 +8,12 @@ measure uses and evaluates it over the counts.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.operators import analyses, measures, reporting
-from curbside.operators.reporting import ATTRIBUTES, unresolved_keys
+from curbside.operators.reporting import unresolved_keys
 from curbside.plans import common
 from curbside.session import work_dir
 from curbside.sources.export import materialize, new_run, write_parquet_tables
@@ -41,19 +39,19 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_dump_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.star(spark, data_dir).dump_type
+    return reporting.dump_type_dimension(common.cleaned(spark, data_dir), common.category_map(spark, data_dir))
 
 
 def dim_dump_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.star(spark, data_dir).dump_location
+    return reporting.dump_location_dimension(common.cleaned(spark, data_dir), common.category_map(spark, data_dir))
 
 
 def dim_status_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.star(spark, data_dir).status
+    return reporting.status_dimension(common.cleaned(spark, data_dir), common.category_map(spark, data_dir))
 
 
 def dim_request_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.star(spark, data_dir).source
+    return reporting.source_dimension(common.cleaned(spark, data_dir), common.category_map(spark, data_dir))
 
 
 TABLE_ROWS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
@@ -94,6 +92,7 @@ def _measure(fn, *attributes: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(common.totals(spark, data_dir, *attributes))
 
+    job.table = fn, attributes
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -138,36 +137,36 @@ temporal_coverage = _measure(analyses.temporal_coverage, "CreatedDateOnly")
 # The four dashboard pages and the tables each one shows.
 DASHBOARD_PAGES = {
     "executive": {
-        "executive_summary": analyses.executive_summary,
-        "monthly_trend": analyses.monthly_trend,
-        "closure_rate": analyses.closure_rate,
-        "open_backlog": analyses.open_backlog,
-        "district_summary": analyses.district_summary,
+        "executive_summary": executive_summary,
+        "monthly_trend": monthly_trend,
+        "closure_rate": closure_rate,
+        "open_backlog": open_backlog,
+        "district_summary": district_summary,
     },
     "geographic": {
-        "zip_change_rank": measures.zip_change_rank,
-        "top_zip_hotspots": analyses.top_zip_hotspots,
-        "most_improved_zips": analyses.most_improved_zips,
-        "region_summary": analyses.region_summary,
-        "geography_drilldown": analyses.geography_drilldown,
-        "hazmat_hotspots": analyses.hazmat_hotspots,
+        "zip_change_rank": zip_change_rank,
+        "top_zip_hotspots": top_zip_hotspots,
+        "most_improved_zips": most_improved_zips,
+        "region_summary": region_summary,
+        "geography_drilldown": geography_drilldown,
+        "hazmat_hotspots": hazmat_hotspots,
     },
     "category": {
-        "category_ranking": analyses.category_ranking,
-        "category_growth": analyses.category_growth,
-        "counter_trend_categories": analyses.counter_trend_categories,
-        "region_category_matrix": analyses.region_category_matrix,
-        "top_location_per_region": analyses.top_location_per_region,
-        "bulk_item_requests": analyses.bulk_item_requests,
+        "category_ranking": category_ranking,
+        "category_growth": category_growth,
+        "counter_trend_categories": counter_trend_categories,
+        "region_category_matrix": region_category_matrix,
+        "top_location_per_region": top_location_per_region,
+        "bulk_item_requests": bulk_item_requests,
     },
     "temporal": {
-        "requests_ytd": measures.requests_ytd,
-        "same_period_last_year": analyses.same_period_last_year,
-        "day_hour_heatmap": analyses.day_hour_heatmap,
-        "slot_spike_ratio": analyses.slot_spike_ratio,
-        "peak_hours": analyses.peak_hours,
-        "weekly_volume": analyses.weekly_volume,
-        "channel_shift": analyses.channel_shift,
+        "requests_ytd": requests_ytd,
+        "same_period_last_year": same_period_last_year,
+        "day_hour_heatmap": day_hour_heatmap,
+        "slot_spike_ratio": slot_spike_ratio,
+        "peak_hours": peak_hours,
+        "weekly_volume": weekly_volume,
+        "channel_shift": channel_shift,
     },
 }
 
@@ -183,13 +182,16 @@ PAGE_ROWS = T.StructType(
 def dashboard_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh all four dashboard pages in one job.
 
-    Requests are counted once per day, hour and attribute values, and every
-    page table aggregates that written copy.
+    The columns that the pages use are cleaned and written once; every table counts
+    that copy on its own few columns.
     Each page's tables land under ``<page>/<table>`` of a new run in ``output``, as Parquet.
     """
-    totals = common.totals(spark, data_dir, "CreatedDateOnly", "Hour", *ATTRIBUTES)
-    totals = replace(totals, wide=materialize(totals.wide, work_dir(spark, "dashboard_totals")))
-    built = {f"{page}/{name}": fn(totals) for page, tables in DASHBOARD_PAGES.items() for name, fn in tables.items()}
+    requests = materialize(common.enriched(spark, data_dir).select(*reporting.FACT_SOURCE_COLUMNS), work_dir(spark, "dashboard_requests"))
+    categories, built = common.category_map(spark, data_dir), {}
+    for page, tables in DASHBOARD_PAGES.items():
+        for name, job in tables.items():
+            measure, attributes = job.table
+            built[f"{page}/{name}"] = measure(reporting.request_totals(requests, categories, *attributes))
     with new_run(spark, output or work_dir(spark, "dashboard_extract")) as out:
         counts = write_parquet_tables(built, out)
     rows = [(key.split("/")[0], key.split("/")[1], n) for key, n in counts.items()]

@@ -22,7 +22,7 @@ from curbside.streaming import feed_stream as fs
 
 
 # Files that the stored feed is replayed as; state crosses from each to the next.
-LANDED_FILES = 3
+LANDED_FILES = 2
 
 
 def land_feed(spark: SparkSession, data_dir: str, landing: str, files: int = LANDED_FILES) -> DataFrame:

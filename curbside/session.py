@@ -18,12 +18,14 @@ from pyspark.sql import SparkSession
 # splitting, Arrow for the few pandas steps, and RocksDB for streaming state
 # (per-request state lives off the JVM heap and checkpoints incrementally).
 # Recording the Python line of every column expression, for error messages,
-# takes a quarter of the time to declare a plan and is off.
+# takes a quarter of the time to declare a plan and is off.  Generated methods
+# over 8,000 bytes are never compiled by the JVM, so Spark splits them.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

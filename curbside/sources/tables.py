@@ -116,14 +116,13 @@ def read_raw_requests(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that is a single split over all cores; every other scan is left alone.
+    """Spread a table with fewer splits than cores over all cores; every other scan is left alone.
 
-    A small table in one file is read by one task, and the CPU-heavy cleaning
-    would then run on one core.
+    A small file is cut into a few splits, of which one may hold its only row
+    group, and the CPU-heavy cleaning would then run on one core.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_requests_table(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
