@@ -25,11 +25,42 @@ def frequencies(text: str | None, sizes: tuple[int, ...], bits: int) -> np.ndarr
     return np.sqrt(counts / max(1.0, counts.sum()))
 
 
+class SparseRows:
+    """A matrix of few non-zero entries for ``fit_logistic``: each row lists its columns, and every column has one value."""
+
+    def __init__(self, rows: list[np.ndarray], values: np.ndarray):
+        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        self.column = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
+        self.values, self.shape = values, (len(rows), len(values))
+
+    def _sums(self, at: np.ndarray, entries: np.ndarray, size: int) -> np.ndarray:
+        flat = entries.reshape(len(entries), entries[:1].size or int(np.prod(entries.shape[1:])))
+        sums = [np.bincount(at, column, minlength=size) for column in flat.T]
+        return np.stack(sums, axis=1).astype(np.float32).reshape(size, *entries.shape[1:])
+
+    def __matmul__(self, vectors: np.ndarray) -> np.ndarray:
+        return self._sums(self.row, (vectors.T * self.values).T[self.column], self.shape[0])
+
+    @property
+    def T(self) -> Transposed:
+        return Transposed(self)
+
+
+class Transposed:
+    """The product of the columns of ``SparseRows`` with vectors."""
+
+    def __init__(self, rows: SparseRows):
+        self.rows = rows
+
+    def __matmul__(self, vectors: np.ndarray) -> np.ndarray:
+        return (self.rows._sums(self.rows.column, vectors[self.rows.row], self.rows.shape[1]).T * self.rows.values).T
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+def fit_logistic(x: np.ndarray | SparseRows, y: np.ndarray, ridge: float = 1e-4, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases of one logistic regression per column of ``y`` (0 or 1), classes weighted evenly.
 
     A column of one class gets no weights and a bias towards that class.

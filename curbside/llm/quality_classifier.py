@@ -2,7 +2,7 @@
 
 One classifier reads the text (character n-grams, case kept), the other only
 what is known about the page: source, language and length.  In every round
-each labels the unlabelled documents it is surest of, and those teach the
+both score all unlabelled documents, and those that one is surest of teach the
 other.  At the end both are calibrated on labelled documents that neither was
 fitted to, and the calibrated views together score every document.
 """
@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.ngrams import bounded_sample, fit_logistic, frequencies, sigmoid
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 
 SIZES, BITS, META_BITS = (1, 3), 11, 8
-ROUNDS, TAUGHT = 4, 0.05  # rounds of exchange, and the share of unlabelled documents taught in each
+ROUNDS = 4  # of exchange
+SURE = 1.4  # distance from the boundary at which a view is 80 % sure
 
 
 def metadata_vector(source: str | None, lang: str | None, n_chars: int | None) -> np.ndarray:
@@ -52,44 +55,65 @@ def _view(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*more, "text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("long"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, unlabelled: int = 3000) -> QualityModel:
-    """Learn from ``docs`` (doc_id, text, source, lang, n_chars) and ``labels`` (doc_id, quality: 0 or 1).
-
-    Uses about ``per_class`` labelled documents of each class and
-    ``unlabelled`` others, chosen by a hash of doc_id.
-    """
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = _view(docs.join(known.dropDuplicates(["doc_id"]), "doc_id", "left"), "doc_id", F.coalesce("quality", F.lit(-1)).alias("quality"))
-    # Three parts of the unlabelled sample size: -1 stands for no label.
-    sample = bounded_sample(rows.where("quality >= 0"), "quality", F.col("doc_id"), per_class).unionByName(
-        bounded_sample(rows.where("quality < 0"), "quality", F.col("doc_id"), unlabelled)
-    )
+def _vectorised(rows: DataFrame, label: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Labels and both views of a bounded number of rows."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [(t.astype(np.float16).tobytes(), m.astype(np.float16).tobytes()) for t, m in zip(*_vectors(batch))]
             texts, metadata = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(texts, pa.binary()), pa.array(metadata, pa.binary())], ["quality", "t", "m"])
+            yield pa.RecordBatch.from_arrays([batch.column(label), pa.array(texts, pa.binary()), pa.array(metadata, pa.binary())], ["y", "t", "m"])
 
-    found = sample.drop("doc_id").mapInArrow(vectors, "quality int, t binary, m binary").collect()
-    y = np.array([r.quality for r in found], np.float32)
+    found = rows.mapInArrow(vectors, "y int, t binary, m binary").collect()
     views = [np.array([np.frombuffer(r[c], np.float16) for r in found], np.float32).reshape(len(found), 1 << b) for c, b in (("t", BITS), ("m", META_BITS))]
-    calibrating = (y >= 0) & (np.arange(len(y)) % 4 == 0)
-    taught = [np.where(calibrating, -1, y) for _ in views]  # labels that each view learns from
-    free = y < 0
+    return np.array([r.y for r in found], np.float32), views
+
+
+def _margins(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """How far each row lies from the boundary of both views: doc_id, v0, v1."""
+
+    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                found = model.margins(*_vectors(part)).astype(float)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found[:, 0]), pa.array(found[:, 1])], ["doc_id", "v0", "v1"])
+
+    return rows.mapInArrow(margins, "doc_id long, v0 double, v1 double")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, taught: int = 75) -> QualityModel:
+    """Learn from ``docs`` (doc_id, text, source, lang, n_chars) and ``labels`` (doc_id, quality: 0 or 1).
+
+    About ``per_class`` labelled documents of each class, chosen by a hash of doc_id, start
+    the two views.  In every round both score all unlabelled documents, and each
+    teaches the other the ``taught`` ones of either class that it is surest of.  Null
+    labels count as none, and a document with both labels is good.
+    """
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality").cast("int")).alias("quality"))
+    rows = _view(docs.join(known, "doc_id", "left"), F.col("doc_id").cast("long").alias("doc_id"), "quality")
+    y, views = _vectorised(bounded_sample(rows.where("quality is not null"), "quality", F.col("doc_id"), per_class), "quality")
+    calibrating = np.arange(len(y)) % 4 == 0
+    learned = [(x[~calibrating], y[~calibrating]) for x in views]
+    nothing = (np.zeros((2, 1), np.float32), np.zeros(1, np.float32))
+    unlabelled, given = rows.where("quality is null").drop("quality"), [[-1], [-1]]
     for turn in range(ROUNDS + 1):
-        fitted = [fit_logistic(x[t >= 0], t[t >= 0]) for x, t in zip(views, taught)]
-        if turn == ROUNDS or not free.any() or len({*y[~free]}) < 2:
+        model = QualityModel(*[fit_logistic(*examples) for examples in learned], nothing)
+        if turn == ROUNDS or len({*y}) < 2:
             break
-        for i, (w, b) in enumerate(fitted):
-            sure = (views[i] @ w + b)[:, 0]
-            open_ = np.flatnonzero(free & (taught[1 - i] < 0))
-            order = open_[np.argsort(sure[open_], kind="stable")]
-            few = int(np.ceil(TAUGHT * free.sum() / 2))
-            for chosen, label in ((order[:few], 0), (order[-few:], 1)):
-                # Only what this view itself is sure of, on either side of its boundary.
-                taught[1 - i][chosen[sigmoid(sure[chosen]) > 0.8 if label else sigmoid(sure[chosen]) < 0.2]] = label
-    model = QualityModel(*fitted, (np.zeros((2, 1), np.float32), np.zeros(1, np.float32)))
+        scored = materialize(_margins(unlabelled, model), work_dir(docs.sparkSession, "co_training"))
+        for view in (0, 1):
+            # Only what this view itself is sure of, on either side of its boundary.
+            margin, new = F.col(f"v{view}"), scored.where(~F.col("doc_id").isin(given[1 - view]))
+            good = new.where(margin > SURE).orderBy(F.desc(margin), "doc_id").limit(taught).select("doc_id", F.lit(1).alias("y"))
+            bad = new.where(margin < -SURE).orderBy(margin, "doc_id").limit(taught).select("doc_id", F.lit(0).alias("y"))
+            chosen = {r["doc_id"]: r["y"] for r in good.union(bad).collect()}
+            if chosen:
+                lesson = F.create_map(*[F.lit(v) for pair in chosen.items() for v in pair])
+                labels_, found = _vectorised(unlabelled.where(F.col("doc_id").isin(*chosen)).withColumn("y", lesson[F.col("doc_id")]), "y")
+                x, old = learned[1 - view]
+                learned[1 - view] = np.concatenate([x, found[1 - view]]), np.concatenate([old, labels_])
+                given[1 - view] += chosen
     margins = np.clip(model.margins(*(v[calibrating] for v in views)), -20, 20).astype(np.float32)
     model.combined = fit_logistic(margins, y[calibrating], ridge=1e-3, steps=400)
     return model

@@ -1,13 +1,13 @@
 """Shards of bounded size by extendible hashing.
 
 Documents are hashed by id, and a directory maps the first bits of the hash
-to shards.  A shard over the byte limit splits on the next bit; the others
-stay, so most shards share several directory entries.  The directory deepens
-until every entry fits.  Only sizes per entry are gathered, never documents.
+to shards.  A shard over the byte limit splits on the next bit until its parts
+fit; the others stay as they are.  Only sizes per entry are gathered, never documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from curbside.session import work_dir
 from curbside.sources.export import materialize
 
 HASH_BITS = 128
+# Bits by which the entries of an oversized bucket are longer than its own.
+BITS_PER_SPLIT = 4
 
 
 def hash_bits() -> Column:
@@ -24,28 +26,51 @@ def hash_bits() -> Column:
     return F.concat(*[F.lpad(F.bin(F.xxhash64(F.col(c))), 64, "0") for c in ("doc_id", "text")])
 
 
-def build_directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
-    """(entry, shard, shard_bytes, shard_docs) from ``sizes`` (bits, n_bytes).
+def split_buckets(sizes: DataFrame, above: int, depth: int, max_bytes: int) -> DataFrame:
+    """Directory entries for documents whose buckets of ``above`` bits are all too large.
 
-    ``entry`` is a hash prefix of the directory's depth and ``shard`` the
-    shortest prefix of it whose documents fit ``max_bytes``.  Rows that agree
-    in all bits (repeated rows) cannot be parted and share a shard.
+    One row per ``entry`` of ``depth`` bits: ``shard`` is its shortest prefix that fits
+    ``max_bytes``, with shard_bytes and shard_docs.  It is null for an entry that must split
+    further.  One document, or rows that agree in all bits, cannot be parted and are a shard.
+    """
+    entries = sizes.groupBy(F.substring("bits", 1, depth).alias("entry")).agg(
+        F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("docs"), (F.min("bits") == F.max("bits")).alias("alike")
+    )
+    shortest = above + 1 if above else 0
+    prefixes = entries.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(depth)))).withColumn("shard", F.expr("substring(entry, 1, length)"))
+    totals = prefixes.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.sum("docs").alias("shard_docs"), F.min("alike").alias("whole"))
+    totals = totals.where((F.col("shard_bytes") <= max_bytes) | ((F.length("shard") == depth) & F.col("whole")))
+    chosen = prefixes.join(totals, "shard").groupBy("entry").agg(F.min_by(F.struct("shard", "shard_bytes", "shard_docs"), F.length("shard")).alias("best"))
+    return entries.select("entry").join(chosen, "entry", "left").select("entry", "best.*")
+
+
+def build_directory(sizes: DataFrame, max_bytes: int, folder: str) -> dict[int, DataFrame]:
+    """The directory for ``sizes`` (bits, n_bytes), by the number of bits of its entries.
+
+    The first entries are about as many as there will be shards.  Only those that are still too
+    large get longer ones, so an outsized document lengthens its own path and no other.
     """
     total = sizes.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    depth = ceil(log2(total / max_bytes)) + 2 if total > max_bytes else 0
+    above, depth, levels = 0, ceil(log2(total / max_bytes)) + 2 if total > max_bytes else 0, {}
     while True:
-        entries = sizes.groupBy(F.substring("bits", 1, depth).alias("entry")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("docs"))
-        crowded = entries.where((F.col("n_bytes") > max_bytes) & (F.col("docs") > 1))
-        if depth >= HASH_BITS or crowded.isEmpty():
-            break
-        depth += 1
-    prefixes = entries.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-    prefixes = prefixes.withColumn("shard", F.expr("substring(entry, 1, length)"))
-    totals = prefixes.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.sum("docs").alias("shard_docs"))
-    fits = (F.col("shard_bytes") <= max_bytes) | (F.length("shard") == depth)
-    chosen = prefixes.select("entry", "shard").join(totals.where(fits), "shard").groupBy("entry")
-    best = chosen.agg(F.min_by(F.struct("shard", "shard_bytes", "shard_docs"), F.length("shard")).alias("best"))
-    return best.select("entry", "best.*")
+        entries = materialize(split_buckets(sizes, above, depth, max_bytes), f"{folder}/depth={depth}")
+        levels[depth] = entries.where("shard is not null")
+        crowded = entries.where("shard is null").select(F.col("entry").alias("_entry"))
+        if crowded.isEmpty():
+            return levels
+        sizes = sizes.join(crowded, F.substring("bits", 1, depth) == F.col("_entry"), "left_semi")
+        above, depth = depth, min(depth + BITS_PER_SPLIT, HASH_BITS)
+
+
+def sharded(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """``bits``, doc_id and n_bytes of every row of ``docs``, with its shard, shard_bytes and shard_docs."""
+    sizes = docs.select("doc_id", hash_bits().alias("bits"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    folder = work_dir(docs.sparkSession, "sharding")
+    sizes = materialize(sizes, f"{folder}/sizes")
+    # Every document has an entry in just one level.
+    levels = build_directory(sizes, max_bytes, f"{folder}/directory").items()
+    found = [sizes.join(entries, F.substring("bits", 1, depth) == F.col("entry")).drop("entry") for depth, entries in levels]
+    return reduce(DataFrame.unionByName, found)
 
 
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
@@ -53,19 +78,13 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     ``shard`` is the hash prefix that its documents share ("" for a single
     shard); null texts have no bytes.  A document over ``max_bytes`` has a
-    shard to itself.
+    shard to itself; rows that repeat one another share one.
     """
-    sizes = docs.select("doc_id", hash_bits().alias("bits"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    folder = work_dir(docs.sparkSession, "sharding")
-    sizes = materialize(sizes, f"{folder}/sizes")
-    directory = materialize(build_directory(sizes, max_bytes), f"{folder}/directory")
-    depth = F.lit(directory.agg(F.max(F.length("entry"))).first()[0] or 0)
-    return sizes.join(directory, F.col("bits").substr(F.lit(1), depth) == F.col("entry")).select(
-        "doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs"
-    )
+    return sharded(docs, max_bytes).select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
-    """Write ``docs`` (unique doc_id) to ``path`` as Parquet, one folder ``shard=<prefix>`` per shard."""
-    shards = assign_shards(docs, max_bytes).select("doc_id", F.concat(F.lit("b"), "shard").alias("shard"))
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` to ``path`` as Parquet, one folder ``shard=<prefix>`` per shard; repeated rows are kept."""
+    shards = sharded(docs, max_bytes).select("bits", F.concat(F.lit("b"), "shard").alias("shard")).distinct()
+    placed = docs.withColumn("bits", hash_bits()).join(shards, "bits").drop("bits")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.ngrams import bounded_sample, codes, fit_logistic, sigmoid
+from curbside.llm.ngrams import SparseRows, bounded_sample, codes, fit_logistic, sigmoid
+from curbside.session import work_dir
+from curbside.sources.export import materialize
 
 SIZES, BITS = (4, 5), 20
-# Standard errors by which a log-count ratio must differ from 0, and the most n-grams kept.
-CERTAIN, MAX_FEATURES = 3.0, 2048
+# Standard errors by which a log-count ratio must differ from 0.
+CERTAIN = 3.0
 
 
 @dataclass
@@ -30,45 +32,67 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        place = np.full(1 << BITS, -1, np.int16)
+    def places(self) -> np.ndarray:
+        """For every hash, the place of its n-gram among the features, or -1."""
+        place = np.full(1 << BITS, -1, np.int32)
         place[self.features] = np.arange(len(self.features))
-        sums = np.zeros(len(texts))
-        for i, text in enumerate(texts):
-            found = place[codes((text or "").lower(), SIZES, BITS)]
-            sums[i] = self.weights[np.unique(found[found >= 0])].sum()
+        return place
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        place = self.places()
+        sums = np.array([self.weights[features_of(t, place)].sum() for t in texts], float)
         return sigmoid(sums + self.bias)
 
 
+def features_of(text: str | None, place: np.ndarray) -> np.ndarray:
+    """Places of the features that ``text`` has, each once."""
+    found = place[codes((text or "").lower(), SIZES, BITS)]
+    return np.unique(found[found >= 0])
+
+
+def count_ngrams(sample: DataFrame) -> DataFrame:
+    """In how many toxic and how many other texts of ``sample`` each hashed n-gram occurs: gram, toxic, other."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << BITS), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                counts[toxic][np.unique(codes((text.as_py() or "").lower(), SIZES, BITS))] += 1
+        grams = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts[1, grams]), pa.array(counts[0, grams])], ["gram", "toxic", "other"])
+
+    counted = sample.mapInArrow(count, "gram long, toxic long, other long")
+    return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+
+
 def fit_toxicity(rows: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Learn from ``rows`` (text, toxic: 0 or 1), about ``per_class`` of each class, chosen by a hash of the text.
 
-    Null labels are ignored, null texts count as empty.  Without examples of
-    both classes every text gets the same score.
+    N-grams are counted where the texts are; only those that pass the test of
+    certainty reach the driver, and every one of them is a feature.  Null labels are ignored, null
+    texts count as empty.  Without examples of both classes every text gets the
+    same score.
     """
+    labelled = rows.select("text", F.col("toxic").cast("int").alias("toxic"))
+    sample = bounded_sample(labelled, "toxic", F.coalesce("text", F.lit("")), per_class)
+    sample = materialize(sample, work_dir(rows.sparkSession, "toxicity_sample"))
+    toxic, other = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    with_it, without = F.col("toxic") + 1, F.col("other") + 1
+    ratio = F.log(with_it / (toxic + 2)) - F.log(without / (other + 2))
+    certain = F.abs(ratio) > CERTAIN * F.sqrt(1 / with_it + 1 / without)
+    chosen = count_ngrams(sample).where(certain).select("gram", ratio.alias("ratio")).toPandas().sort_values("gram")
+    ratios = chosen["ratio"].to_numpy(np.float32)
+    model = ToxicityModel(chosen["gram"].to_numpy(np.int64), ratios, 0.0)
 
     def sets(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        place = model.places()
         for column in columns:
-            yield pa.array([np.unique(codes((t.as_py() or "").lower(), SIZES, BITS)).astype("<u4").tobytes() for t in column], pa.binary())
-
-    sample = bounded_sample(rows.select("text", "toxic"), "toxic", F.coalesce("text", F.lit("")), per_class)
-    found = sample.select("toxic", F.arrow_udf(sets, "binary")("text").alias("grams")).collect()
-    y = np.array([r.toxic for r in found], np.float32)
-    grams = [np.frombuffer(r.grams, "<u4") for r in found]
-    counts = [np.bincount(np.concatenate([g for g, t in zip(grams, y) if t == label] or [np.zeros(0, int)]), minlength=1 << BITS) + 1.0 for label in (1, 0)]
-    ratio = np.log(counts[0] / (y.sum() + 2)) - np.log(counts[1] / (len(y) - y.sum() + 2))
-    certainty = np.abs(ratio) / np.sqrt(1 / counts[0] + 1 / counts[1])
-    features = np.argsort(-certainty, kind="stable")[:MAX_FEATURES]
-    features = features[certainty[features] > CERTAIN]
-    place = np.full(1 << BITS, -1, np.int64)
-    place[features] = np.arange(len(features))
-    x = np.zeros((len(found), len(features)), np.float32)
-    for i, own in enumerate(grams):
-        own = place[own]
-        x[i, own[own >= 0]] = 1
-    x *= ratio[features].astype(np.float32)
-    w, b = fit_logistic(x, y, steps=300)
-    return ToxicityModel(features, w[:, 0] * ratio[features], float(b[0]))
+            yield pa.array([features_of(t.as_py(), place).astype("<u4").tobytes() for t in column], pa.binary())
+
+    found = sample.select("toxic", F.arrow_udf(sets, "binary")("text").alias("features")).collect()
+    own = [np.frombuffer(r.features, "<u4") for r in found]
+    w, b = fit_logistic(SparseRows(own, ratios), np.array([r.toxic for r in found], np.float32), steps=300)
+    return ToxicityModel(model.features, w[:, 0] * ratios, float(b[0]))
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:

@@ -11,9 +11,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from curbside.llm import decontamination, language, quality_classifier, quality_rules, sharding, simhash, toxicity
 from curbside.llm.components import connected_components
+from curbside.llm.ngrams import SparseRows
 
 DOC = "doc_id long, text string"
 
@@ -167,6 +169,35 @@ def labelled(spark, data_root):
     return docs, labels, docs.join(labels, "doc_id")
 
 
+def test_an_outsized_document_lengthens_only_its_own_path(spark, scratch_dir):
+    rows = [(i, "x" * 50) for i in range(5000)] + [(5001, "y" * 40_000)] + [(5002, "z" * 15_000)] * 3
+    docs = spark.createDataFrame(rows, DOC)
+    sizes = docs.select(sharding.hash_bits().alias("bits"), F.length("text").cast("long").alias("n_bytes"))
+    levels = sharding.build_directory(sizes, 20_000, f"{scratch_dir}/directory")
+    entries = {depth: level.count() for depth, level in levels.items()}
+    first = min(entries)
+    assert entries.pop(first) <= 2**first
+    # At most 16 entries below each of the two crowded buckets of every level.
+    assert all(n <= 2 * 16 for n in entries.values()) and len(entries) <= 4
+    got = sharding.assign_shards(docs, 20_000).collect()
+    sizes = Counter()
+    for r in got:
+        sizes[r.shard] += r.n_bytes
+    large = {r.shard: r.shard_docs for r in got if sizes[r.shard] > 20_000}
+    assert len(got) == len(rows) and sorted(large.values()) == [1, 3]
+    sharding.write_shards(docs, f"{scratch_dir}/shards", 20_000)
+    assert spark.read.parquet(f"{scratch_dir}/shards").count() == len(rows)
+
+
+def test_sparse_rows_multiply_like_dense_ones():
+    rng = np.random.default_rng(4)
+    dense = (rng.random((30, 50)) < 0.2) * rng.random(50).astype(np.float32)
+    sparse = SparseRows([np.flatnonzero(r) for r in dense], dense.max(axis=0))
+    for shape in ((), (3,)):
+        assert np.allclose(sparse @ (v := rng.random((50, *shape))), dense @ v, atol=1e-4)
+        assert np.allclose(sparse.T @ (v := rng.random((30, *shape))), dense.T @ v, atol=1e-4)
+
+
 def test_language_of_held_out_texts(labelled, odd_docs, no_docs):
     docs = labelled[0]
     model = language.fit_languages(docs.where("doc_id % 5 <> 0"))
