@@ -90,18 +90,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, taugh
     teaches the other the ``taught`` ones of either class that it is surest of.  Null
     labels count as none, and a document with both labels is good.
     """
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max(F.col("quality").cast("int")).alias("quality"))
-    rows = _view(docs.join(known, "doc_id", "left"), F.col("doc_id").cast("long").alias("doc_id"), "quality")
-    y, views = _vectorised(bounded_sample(rows.where("quality is not null"), "quality", F.col("doc_id"), per_class), "quality")
+    rows = _view(docs, F.col("doc_id").cast("long").alias("doc_id"))
+    known = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("quality").cast("int")).alias("quality"))
+    # Only ids are joined with the labels and shuffled; texts stay where they are.
+    known = known.join(rows.select("doc_id"), "doc_id", "left_semi")
+    examples = F.broadcast(bounded_sample(known, "quality", F.col("doc_id"), per_class))
+    y, views = _vectorised(rows.join(examples, "doc_id").distinct(), "quality")
     calibrating = np.arange(len(y)) % 4 == 0
     learned = [(x[~calibrating], y[~calibrating]) for x in views]
     nothing = (np.zeros((2, 1), np.float32), np.zeros(1, np.float32))
-    unlabelled, given = rows.where("quality is null").drop("quality"), [[-1], [-1]]
+    given: list[list[int]] = [[], []]
     for turn in range(ROUNDS + 1):
-        model = QualityModel(*[fit_logistic(*examples) for examples in learned], nothing)
+        model = QualityModel(*[fit_logistic(*own) for own in learned], nothing)
         if turn == ROUNDS or len({*y}) < 2:
             break
-        scored = materialize(_margins(unlabelled, model), work_dir(docs.sparkSession, "co_training"))
+        scored = materialize(_margins(rows, model), work_dir(docs.sparkSession, "co_training")).join(known, "doc_id", "left_anti")
         for view in (0, 1):
             # Only what this view itself is sure of, on either side of its boundary.
             margin, new = F.col(f"v{view}"), scored.where(~F.col("doc_id").isin(given[1 - view]))
@@ -110,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, taugh
             chosen = {r["doc_id"]: r["y"] for r in good.union(bad).collect()}
             if chosen:
                 lesson = F.create_map(*[F.lit(v) for pair in chosen.items() for v in pair])
-                labels_, found = _vectorised(unlabelled.where(F.col("doc_id").isin(*chosen)).withColumn("y", lesson[F.col("doc_id")]), "y")
+                labels_, found = _vectorised(rows.where(F.col("doc_id").isin(*chosen)).withColumn("y", lesson[F.col("doc_id")]), "y")
                 x, old = learned[1 - view]
                 learned[1 - view] = np.concatenate([x, found[1 - view]]), np.concatenate([old, labels_])
                 given[1 - view] += chosen
