@@ -10,7 +10,8 @@ passage that does not fit the document is dropped, and the rest is compared
 word by word.
 
 Benchmarks of any size are worked off in blocks of items of bounded size,
-each block against all documents.
+each block against all documents.  What a block finds is written before the
+next one is read, so only one block is in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.session import work_dir
+from curbside.sources.export import materialize
+
 BLOCK_BYTES = 32 << 20
 
 # A-Z as lower case; ASCII other than letters and digits as a space.
@@ -111,6 +115,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, into:
     blocks = size // BLOCK_BYTES + 1
     item_id = F.col("item_id").cast("string")
     text, marked = F.col("text"), None
+    folder = work_dir(docs.sparkSession, "decontamination") if blocks > 1 else None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64(item_id), F.lit(blocks)) == block).select(item_id.alias("item_id"), "text")
         # Keyed by id and a running number, since ids may repeat; a null id is "".
@@ -122,6 +127,8 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, into:
         else:
             both = F.struct(F.col(into)["n_words"].alias("n_words"), F.concat(F.col(into)["spans"], found["spans"]).alias("spans"))
             marked = marked.withColumn(into, both)
+        if folder:
+            marked = materialize(marked, f"{folder}/block-{block}")
     return marked
 
 

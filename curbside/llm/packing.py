@@ -5,8 +5,8 @@ in sort order), so related documents meet in one shard; ties are dealt by
 doc_id, which keeps shards even however many documents share a word.  Each
 shard is worked off in blocks of bounded size.  A block gets a BM25 inverted
 index over token ids, with the block's own document frequencies.  A seed
-document asks the index for its nearest unused neighbours, and they fill the
-seed's window in order of score.  The neighbour that crosses the window's end
+document asks the index for its nearest unused neighbours, by every term it
+holds, and they fill the seed's window in order of score.  The neighbour that crosses the window's end
 is cut there and its rest is the next seed, so windows have no padding but for
 the last one of a shard.
 """
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from curbside.llm.tokens import encoder, ids_of_texts, load_vocabulary
 
+# A block ends at either bound; each placement looks at all documents of a block.
 BLOCK_TOKENS = 1 << 21
-# Terms of a seed that are looked up, those with the greatest BM25 weight.
-QUERY_TERMS = 24
+BLOCK_DOCUMENTS = 1 << 14
+# Terms in more than one document of so many have their weights in a full row.
+COMMON = 16
 K1, B = 1.2, 0.75
 # A shard's last, unfilled window is cut at powers of two down to this length.
 SHORTEST_PART = 256
@@ -44,30 +46,33 @@ class Index:
         sizes = np.array([len(d) for d in docs], np.int64)
         flat = np.concatenate(docs).astype(np.int64)
         pairs = np.sort(np.repeat(np.arange(n), sizes) << 32 | flat)
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
         tf = np.diff(first, append=len(pairs)).astype(np.float32)
         owner, term = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
         frequency = np.bincount(term)
         idf = np.log1p((n - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
         norm = (K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))).astype(np.float32)
         weight = idf[term] * tf * (K1 + 1) / (tf + norm[owner])
-        # By document: the terms to look up.  By term: the postings.
-        self.doc_start = np.searchsorted(owner, np.arange(n + 1))
-        self.doc_terms, self.doc_weights = term, weight
+        # By document: its terms.  By term: the postings, or a row over all documents.
+        self.doc_start, self.doc_terms = np.searchsorted(owner, np.arange(n + 1)), term
         order = np.argsort(term, kind="stable")
         self.owners, self.weights = owner[order], weight[order]
         self.term_start = np.concatenate([[0], np.cumsum(frequency)])
+        self.rows = {}
+        for t in np.flatnonzero(frequency * COMMON > n).tolist():
+            postings = slice(self.term_start[t], self.term_start[t + 1])
+            self.rows[t] = np.zeros(n, np.float32)
+            self.rows[t][self.owners[postings]] = self.weights[postings]
 
     def scores(self, i: int) -> np.ndarray:
-        """BM25 scores of all documents for the heaviest terms of document ``i``."""
-        a, b = self.doc_start[i : i + 2]
-        terms = self.doc_terms[a:b]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.doc_weights[a:b], -QUERY_TERMS)[-QUERY_TERMS:]]
+        """BM25 scores of all documents for the terms of document ``i``."""
         found = np.zeros(self.n, np.float32)
-        for t in terms:
-            postings = slice(self.term_start[t], self.term_start[t + 1])
-            found[self.owners[postings]] += self.weights[postings]
+        terms = self.doc_terms[self.doc_start[i] : self.doc_start[i + 1]]
+        for t, a, b in zip(terms.tolist(), self.term_start[terms].tolist(), self.term_start[terms + 1].tolist()):
+            if t in self.rows:
+                found += self.rows[t]
+            elif b - a > 1:  # a term of no other document finds nothing
+                found[self.owners[a:b]] += self.weights[a:b]
         return found
 
 
@@ -104,7 +109,7 @@ class Packer:
         rest = [i for i, (_, ids) in enumerate(docs) if at[i] < len(ids)]
         if not rest:
             return
-        index = Index([docs[i][1][at[i] :] for i in rest])
+        index = Index([docs[i][1][at[i] : -1] for i in rest])  # the end id, which all share, is no term
         unused = np.ones(len(rest), np.float32)
         scores, seed = None, 0
         while True:
@@ -174,7 +179,7 @@ def pack_documents(
                 for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
                     block.append((doc_id, ids))
                     size += len(ids)
-                    if size >= block_tokens:
+                    if size >= block_tokens or len(block) == BLOCK_DOCUMENTS:
                         yield from packer.pack(block)
                         block, size = [], 0
             yield from packer.pack(block)

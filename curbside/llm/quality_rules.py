@@ -2,10 +2,11 @@
 
 Each document gets a vector of transformed statistics.  For every language
 and source a minimum-covariance-determinant estimate finds the centre and
-covariance of the half to three quarters of documents that lie closest
-together, by concentration steps from medians; documents whose Mahalanobis
-distance from it is too large are rejected.  The estimate is not pulled by
-the junk it is to find.
+covariance of the three quarters of documents that lie closest together.
+Concentration steps lead there from several starts, the medians and random
+samples of the group, and the result with the smallest determinant is taken.
+Documents whose Mahalanobis distance from it is too large are rejected.  The
+estimate is not pulled by the junk it is to find.
 
 Everything is DataFrame expressions: statistics are computed where a text is
 read, groups of any size are aggregated with partial results, and group
@@ -36,6 +37,7 @@ FEATURES = {
 }
 CORE = 0.75  # share of a group that the estimate rests on
 STEPS = 3  # concentration steps
+SAMPLES = 3  # random samples of every group to start from, beside its medians
 CHI2_MEDIAN = 4.351  # median of a chi-squared distribution with five degrees of freedom
 LIMIT = 45.0  # squared distance beyond which a document is rejected
 MIN_GROUP = 50  # smaller groups of a language are taken together
@@ -106,19 +108,35 @@ def _estimate(core: DataFrame, group: list[str], names: list[str]) -> DataFrame:
     return moments.drop(*[f"c_{i}_{j}" for i in range(n) for j in range(i + 1)])
 
 
-def mark_outliers(rows: DataFrame, group: list[str], folder: str) -> DataFrame:
-    """``rows`` (statistics of ``text_statistics``) with ``distance``, the squared robust distance within the group."""
-    names = list(FEATURES)
-    rows = rows.withColumns({name: F.expr(value) for name, (value, _) in FEATURES.items()})
+def _starts(rows: DataFrame, group: list[str], names: list[str]) -> DataFrame:
+    """First estimates of every group, numbered by ``start``: its medians with the tolerated deviations, and random samples."""
     centre = rows.groupBy(*group).agg(*[F.percentile_approx(c, 0.5).alias(f"m_{i}") for i, c in enumerate(names)])
-    start = {f"l_{i}_{j}": F.lit(FEATURES[a][1] if i == j else 0.0) for i, a in enumerate(names) for j in range(i + 1)}
-    parameters = centre.withColumns(start)
+    spread = {f"l_{i}_{j}": F.lit(FEATURES[a][1] if i == j else 0.0) for i, a in enumerate(names) for j in range(i + 1)}
+    sampled = rows.withColumn("start", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLES)))
+    medians = centre.withColumns(spread).withColumn("start", F.lit(SAMPLES).cast("long"))
+    return medians.unionByName(_estimate(sampled, [*group, "start"], names))
+
+
+def minimum_determinant(rows: DataFrame, group: list[str], names: list[str], folder: str) -> DataFrame:
+    """Per group the estimate (m_*, l_*) of its tightest ``CORE`` share, the one with the smallest determinant of all starts."""
+    parameters, each = _starts(rows, group, names), [*group, "start"]
     for step in range(STEPS):
         parameters = materialize(parameters, f"{folder}/estimate-{step}")
-        placed = rows.join(parameters, group).select(*group, *names, _distance(names).alias("distance"))
-        bounds = placed.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("bound"))
+        placed = rows.join(parameters, group).select(*each, *names, _distance(names).alias("distance"))
+        bounds = placed.groupBy(*each).agg(F.percentile_approx("distance", CORE, 1000).alias("bound"))
         bounds = materialize(bounds, f"{folder}/bound-{step}")
-        parameters = _estimate(placed.join(bounds, group).where("distance <= bound"), group, names)
+        parameters = _estimate(placed.join(bounds, each).where("distance <= bound"), each, names)
+    # The determinant is the squared product of the factor's diagonal.
+    volume = sum((F.ln(f"l_{i}_{i}") for i in range(len(names))), F.lit(0.0))
+    found = F.struct(*[c for c in parameters.columns if c not in each])
+    return parameters.groupBy(*group).agg(F.min_by(found, F.struct(volume, "start")).alias("found")).select(*group, "found.*")
+
+
+def mark_outliers(rows: DataFrame, group: list[str], folder: str) -> DataFrame:
+    """``rows`` (doc_id and ``text_statistics``) with ``distance``, the squared robust distance within the group."""
+    names = list(FEATURES)
+    rows = rows.withColumns({name: F.expr(value) for name, (value, _) in FEATURES.items()})
+    parameters = minimum_determinant(rows, group, names, folder)
     parameters = materialize(parameters, f"{folder}/estimate-{STEPS}")
     placed = rows.join(parameters, group).withColumn("distance", _distance(names))
     # The core is tighter than its group: distances are scaled to the expected median.

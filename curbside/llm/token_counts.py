@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.tokens import BATCH_CHARS, balanced_batches, encoder, load_vocabulary
+from curbside.llm.tokens import BATCH_BYTES, balanced_batches, encoder, load_vocabulary
 
 
-def token_count(text: str | Column, tokenizer_path: str, batch_chars: int = BATCH_CHARS) -> Column:
+def token_count(text: str | Column, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
     """Number of tokens of ``text``; 0 for null and empty texts."""
     vocabulary = load_vocabulary(tokenizer_path)
 
@@ -26,8 +26,8 @@ def token_count(text: str | Column, tokenizer_path: str, batch_chars: int = BATC
         encode = encoder(vocabulary)
         for column in columns:
             totals = np.zeros(len(column), np.int64)
-            for owners, pieces in balanced_batches(column.to_pylist(), encode.keep_space, batch_chars):
-                np.add.at(totals, owners, encode.encode_batch(pieces)[1])
+            for owners, pieces in balanced_batches(column.to_pylist(), encode.keep_space, batch_bytes):
+                np.add.at(totals, owners, encode.lengths(pieces))
             yield pa.array(totals)
 
     return F.arrow_udf(count, "long")(text)

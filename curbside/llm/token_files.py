@@ -9,7 +9,8 @@ through the code's select structure; no table of 64-bit offsets is kept.
 
 Columns: ``shard`` and ``first_token`` (position of the segment in its
 shard), ``n_tokens``, ``id_bytes`` (2 or 4), ``ids`` (little-endian),
-``ends`` (Elias-Fano code of the document ends) and ``doc_ids``.
+``ends`` (Elias-Fano code of the document ends), ``doc_ids``, and
+``first_doc`` and ``last_doc``, the bounds of ``doc_ids``.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from curbside.llm.tokens import encoder, ids_of_texts, load_vocabulary
 SEGMENT_TOKENS = 1 << 21
 
 _SEGMENT = (
-    "shard int, first_token long, n_tokens long, id_bytes int, ids binary, ends binary, doc_ids array<long>"
+    "shard int, first_token long, n_tokens long, id_bytes int, ids binary, ends binary, doc_ids array<long>, "
+    "first_doc long, last_doc long"
 )
+_DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
 def write_token_files(
@@ -49,12 +52,14 @@ def write_token_files(
         row = {
             "shard": shard, "first_token": first, "n_tokens": len(ids), "id_bytes": width,
             "ids": ids.astype(f"<u{width}").tobytes(), "ends": elias_fano.encode(ends), "doc_ids": doc_ids,
+            "first_doc": next((i for i in doc_ids if i is not None), None), "last_doc": doc_ids[-1],
         }
         return pa.RecordBatch.from_pylist([row], schema)
 
     schema = pa.schema(
         [("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("id_bytes", pa.int32()),
-         ("ids", pa.binary()), ("ends", pa.binary()), ("doc_ids", pa.list_(pa.int64()))]
+         ("ids", pa.binary()), ("ends", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+         ("first_doc", pa.int64()), ("last_doc", pa.int64())]
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +82,45 @@ def write_token_files(
     ordered.mapInArrow(segments, _SEGMENT).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of the files at ``path``: doc_id, start (ids before it), n_tokens, ids (little-endian uint32)."""
+def _placed(spark: SparkSession, path: str) -> DataFrame:
+    """The segments at ``path``, with ``first_token`` counted over all shards."""
     table = spark.read.parquet(path)
     # One row per shard, that is per writing task.
     starts = table.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start"))
+    return table.join(F.broadcast(starts), "shard").withColumn("first_token", F.col("first_token") + F.col("shard_start"))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """A few documents of the files at ``path`` by their ids, with the columns of ``read_token_files``.
+
+    Only segments whose bounds may hold one of them are read, and only the
+    boundaries of the documents themselves are decoded.  Ids that are not
+    there give no row; repeated ones give a row for each time they were written.
+    """
+    wanted = frozenset(doc_ids)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends, found = elias_fano.EliasFano(row["ends"]), []
+                ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+                for i, doc_id in enumerate(row["doc_ids"]):
+                    if doc_id in wanted:
+                        start, stop = ends.select(i - 1) if i else 0, ends.select(i)
+                        found.append((doc_id, row["first_token"] + start, stop - start, ids[start:stop].astype("<u4").tobytes()))
+                yield pa.RecordBatch.from_pylist([dict(zip(_DOCUMENT.names, f)) for f in found], _DOCUMENT)
+
+    near = F.lit(False)
+    for doc_id in wanted:
+        near = near | F.lit(doc_id).between(F.col("first_doc"), F.col("last_doc"))
+    segments = _placed(spark, path).where(near).select("first_token", "id_bytes", "ids", "ends", "doc_ids")
+    return segments.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of the files at ``path``: doc_id, start (ids before it), n_tokens, ids (little-endian uint32)."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,10 +136,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(ends - starts),
                         pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
                     ],
-                    ["doc_id", "start", "n_tokens", "ids"],
+                    _DOCUMENT.names,
                 )
 
-    placed = table.join(F.broadcast(starts), "shard").withColumn("first_token", F.col("first_token") + F.col("shard_start"))
-    return placed.select("first_token", "id_bytes", "ids", "ends", "doc_ids").mapInArrow(
+    return _placed(spark, path).select("first_token", "id_bytes", "ids", "ends", "doc_ids").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids binary"
     )

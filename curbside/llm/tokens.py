@@ -22,8 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Characters that are encoded at once; a text longer than a quarter is cut.
-BATCH_CHARS = 1 << 22
+# UTF-8 bytes that are encoded at once; a text of more characters than a quarter is cut.
+BATCH_BYTES = 1 << 22
 # Words whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 800_000
 
@@ -31,8 +31,9 @@ REMEMBERED_WORDS = 800_000
 # which starts contractions).
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 _LATIN_1 = "".join(map(chr, range(0xC0, 0x100)))
-# A single space before a letter.
-_SAFE_CUT = re.compile(r"(?<=\S) (?=[^\W\d_])")
+# A single space before a letter; for texts written without spaces, the end of a sentence before one.
+_SPACE_CUT = re.compile(r"(?<=\S) (?=[^\W\d_])")
+_SAFE_CUT = re.compile(_SPACE_CUT.pattern + r"|(?<=[。！？])(?=[^\W\d_])")
 
 
 def load_vocabulary(path: str) -> tuple[str, bytes]:
@@ -50,31 +51,33 @@ def encoder(vocabulary: tuple[str, bytes]) -> JsonEncoder | PieceEncoder:
 
 
 def cut(text: str, limit: int, keep_space: bool = True) -> Iterator[str]:
-    """``text`` in pieces of about ``limit`` characters, cut before a single space that a letter follows.
+    """``text`` in pieces of about ``limit`` characters, cut before a single space that a letter follows, or after 。, ！ or ？.
 
-    A text without such a space stays whole.  ``keep_space=False`` leaves the
-    space itself out, for vocabularies that put one before every piece.
+    A text with neither stays whole.  ``keep_space=False`` is for vocabularies
+    that put a space before every piece: it cuts at spaces only and leaves
+    them out.
     """
-    start = 0
-    while len(text) - start > limit and (found := _SAFE_CUT.search(text, start + limit)):
+    start, safe = 0, _SAFE_CUT if keep_space else _SPACE_CUT
+    while len(text) - start > limit and (found := safe.search(text, start + limit)):
         yield text[start : found.start()]
         start = found.start() if keep_space else found.end()
     yield text[start:]
 
 
 def balanced_batches(
-    texts: Iterable[str | None], keep_space: bool, batch_chars: int = BATCH_CHARS
+    texts: Iterable[str | None], keep_space: bool, batch_bytes: int = BATCH_BYTES
 ) -> Iterator[tuple[list[int], list[str]]]:
-    """(text numbers, pieces) with at most about ``batch_chars`` characters in each batch; null texts count as empty."""
+    """(text numbers, pieces) with at most about ``batch_bytes`` bytes of UTF-8 in each batch; null texts count as empty."""
     owners, pieces, size = [], [], 0
     for i, text in enumerate(texts):
-        for piece in cut(text or "", batch_chars // 4, keep_space):
-            if size and size + len(piece) > batch_chars:
+        for piece in cut(text or "", batch_bytes // 4, keep_space):
+            width = len(piece) if piece.isascii() else len(piece.encode())
+            if size and size + width > batch_bytes:
                 yield owners, pieces
                 owners, pieces, size = [], [], 0
             owners.append(i)
             pieces.append(piece)
-            size += len(piece)
+            size += width
     if pieces:
         yield owners, pieces
 
@@ -171,6 +174,10 @@ class JsonEncoder:
             text = text.lower()
         return text.replace("\n", " ")
 
+    def lengths(self, texts: list[str]) -> list[int]:
+        """How many ids each of ``texts`` has, by one call of the library."""
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, one after the other, and how many each has."""
         if not self.by_word:
@@ -199,3 +206,6 @@ class PieceEncoder:
 
     def encode_batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _joined(self.processor.encode(texts, num_threads=1))
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        return [len(ids) for ids in self.processor.encode(texts, num_threads=1)]

@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbside.llm import elias_fano
-from curbside.llm.packing import Index, pack_documents
+from curbside.llm.packing import BLOCK_DOCUMENTS, Index, Packer, pack_documents
 from curbside.llm.token_counts import count_tokens
-from curbside.llm.token_files import read_token_files, write_token_files
+from curbside.llm.token_files import read_documents, read_token_files, write_token_files
 from curbside.llm.tokens import cut, encoder, ids_of_texts, load_vocabulary
 
 
@@ -44,6 +44,7 @@ def test_cutting_changes_no_ids(odd_docs, any_vocabulary):
     kept = any_vocabulary.endswith(".json")
     loaded = encoder(load_vocabulary(any_vocabulary))
     text = odd_docs.where("doc_id = 5").first().text[:30_000] + " Straße? Ça va, «oui»!  two  spaces\n\nend"
+    text += "今日は良い天気です。明日も晴れますか？" * 200
     pieces = list(cut(text, 500, kept))
     assert len(pieces) > 20
     assert [i for p in pieces for i in whole_ids(any_vocabulary, p)] == whole_ids(any_vocabulary, text)
@@ -78,6 +79,9 @@ def test_token_files_round_trip(spark, odd_docs, no_docs, vocabulary, scratch_di
         if r.doc_id != 5:
             assert ids == [*whole_ids(vocabulary, texts[r.doc_id]), 2]
         start += len(ids)
+    some = read_documents(spark, f"{scratch_dir}/ids", [13, 1, 8, 99]).collect()
+    assert sorted(some) == sorted(r for r in got if r.doc_id in (13, 1, 8)) and len(some) == 4
+    assert read_documents(spark, f"{scratch_dir}/ids", []).count() == 0
     write_token_files(no_docs, f"{scratch_dir}/none", vocabulary, end_id=2)
     assert read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
@@ -118,15 +122,26 @@ def test_neighbours_share_a_window(spark, vocabulary):
     assert sum(len(t) == 2 for t in mixed.values()) <= 2
 
 
-def test_index_scores_equal_brute_force():
+def test_documents_without_terms_are_packed_in_order():
+    """Documents of the end id alone have no neighbours; they still fill whole windows."""
+    end = np.array([1], "<u4")
+    packer = Packer(128, 0)
+    pieces = [*packer.pack([(i, end) for i in range(BLOCK_DOCUMENTS)]), *packer.close()]
+    assert [p[0] for p in pieces] == list(range(BLOCK_DOCUMENTS))
+    assert packer.sequence == BLOCK_DOCUMENTS // 128
+
+
+@pytest.mark.parametrize("terms", [30, 3000])  # most terms in many documents, then most in few
+def test_index_scores_equal_brute_force(terms):
     rng = np.random.default_rng(1)
-    docs = [rng.integers(0, 30, rng.integers(1, 20)).astype("<u4") for _ in range(25)]
+    docs = [rng.integers(0, terms, rng.integers(1, 200)).astype("<u4") for _ in range(25)]
     index, mean = Index(docs), np.mean([len(d) for d in docs])
-    df = {t: sum(t in d for d in docs) for t in range(30)}
+    df = {t: sum(t in d for d in docs) for t in range(terms)}
     for i, seed in enumerate(docs):
         for j, doc in enumerate(docs):
             want = 0.0
             for t in set(seed.tolist()):
                 tf = int((doc == t).sum())
                 want += np.log1p((25 - df[t] + 0.5) / (df[t] + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(doc) / mean))
-            assert index.scores(i)[j] == pytest.approx(want, rel=1e-4, abs=1e-5)
+            if i != j:
+                assert index.scores(i)[j] == pytest.approx(want, rel=1e-4, abs=1e-5)
