@@ -26,15 +26,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    rejected = quality_rules.quality_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that the quality rules reject; rows that share a doc_id are judged each."""
+    row = F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("hash"))
+    verdicts = quality_rules.quality_verdicts(docs.select(row.alias("doc_id"), "text", "lang", "source"))
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(rejected, row == F.col("rejected"), "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near copies."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near copies: the smallest doc_id, and one of equal rows. A null doc_id is the smallest."""
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    found = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    rows = found.groupBy(F.col("doc_id").alias("row")).agg(
+        F.first(F.col("doc_id") == F.col("component_id")).alias("first"), (F.count("*") > 1).alias("repeated")
+    )
+    # Few rows are repeated as a rule, so only their texts are gathered.
+    others = materialize(rows.where("repeated or not first"), f"{work_dir(spark, 'one_of_each')}/others")
+    single = docs.join(others, row == F.col("row"), "left_anti")
+    repeated = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")).join(others.where("first"), "row", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["row"]).select("doc.*"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
