@@ -13,6 +13,7 @@ words it has met.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -137,6 +138,8 @@ class JsonEncoder:
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        # A task has one core; threads of the library's own would contend with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
