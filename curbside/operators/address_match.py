@@ -4,7 +4,7 @@ Two streets can be the same place only if their numbers and short words agree, s
 ``12 N PINE`` and ``12 S PINE`` are different places one letter apart.  Among
 those, streets at most ``MAX_EDITS`` edits apart are found without comparing all
 pairs: cut into one part more than there may be edits, a street keeps at least one part
-unchanged, moved by no more places than there are edits.  Such parts are joined by equality,
+unchanged, moved by no more places than there are edits.  Such parts are joined by equality of a hash,
 and the edit distance decides.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import normalize_address
 from curbside.operators.cleaning import UNKNOWN
-from curbside.operators.sizing import broadcast_if_small
 from curbside.session import work_dir
 from curbside.sources.export import materialize
 
@@ -36,29 +35,40 @@ def fixed_parts(name: str) -> Column:
     return F.concat(F.regexp_replace(name, "[^0-9]", ""), F.lit("|"), F.array_join(short, " "))
 
 
+def _part_keys(size: str, part: str, text: str) -> str:
+    """SQL: one number that is equal for equal parts of streets with the same fixed parts."""
+    return f"xxhash64(fixed, {size}, {part}, {text})"
+
+
 def _stored_parts(name: str) -> str:
-    """SQL: (length, part number, text) of the parts of a street."""
+    """SQL: keys of the parts of a street."""
     n, parts = f"length({name})", MAX_EDITS + 1
     cut = f"substring({name}, 1 + {n} * i div {parts}, {n} * (i + 1) div {parts} - {n} * i div {parts})"
-    return f"transform(sequence(0, {MAX_EDITS}), i -> struct({n} AS size, i AS part, {cut} AS text))"
+    return f"transform(sequence(0, {MAX_EDITS}), i -> {_part_keys(n, 'i', cut)})"
 
 
 def _sought_parts(name: str) -> str:
-    """SQL: the parts that any street within the edit bound could share with this one."""
-    parts, shifts = MAX_EDITS + 1, f"sequence(-{MAX_EDITS}, {MAX_EDITS})"
+    """SQL: keys of the parts that any street within the edit bound could share with this one.
+
+    Of the parts that edits leave unchanged, one has at most as many edits before it as parts, and at
+    most as many behind it as parts.  So the first part has not moved, counted from the start,
+    nor the last one, counted from the end.
+    """
+    parts, n = MAX_EDITS + 1, f"length({name})"
     begin, width = f"l * i div {parts}", f"l * (i + 1) div {parts} - l * i div {parts}"
-    cut = f"substring({name}, 1 + {begin} + s, {width})"
-    each = f"transform(filter({shifts}, s -> {begin} + s >= 0), s -> struct(l AS size, i AS part, {cut} AS text))"
-    lengths = f"sequence(greatest(length({name}) - {MAX_EDITS}, 1), length({name}) + {MAX_EDITS})"
+    shifts = f"filter(sequence(-i, i), s -> abs(s - {n} + l) <= {MAX_EDITS} - i AND {begin} + s >= 0)"
+    each = f"transform({shifts}, s -> {_part_keys('l', 'i', f'substring({name}, 1 + {begin} + s, {width})')})"
+    lengths = f"sequence(greatest({n} - {MAX_EDITS}, 1), {n} + {MAX_EDITS})"
     return f"array_distinct(flatten(flatten(transform({lengths}, l -> transform(sequence(0, {MAX_EDITS}), i -> {each})))))"
 
 
 def similar_streets(sought: DataFrame, known: DataFrame) -> DataFrame:
     """For each distinct ``sought`` street: the ``known`` streets with the fewest ``edits``, where those are within the bound."""
-    left = sought.select("street", fixed_parts("street").alias("fixed"), F.inline(F.expr(_sought_parts("street"))))
-    right = known.select(F.col("street").alias("match"), fixed_parts("street").alias("fixed"), F.inline(F.expr(_stored_parts("street"))))
-    pairs = left.join(right, ["fixed", "size", "part", "text"]).select("street", "match").distinct()
-    near = pairs.withColumn("edits", F.levenshtein("street", "match", MAX_EDITS)).where("edits >= 0")
+    left = sought.select("street", fixed_parts("street").alias("fixed")).select("street", F.explode(F.expr(_sought_parts("street"))).alias("part"))
+    right = known.select(F.col("street").alias("match"), fixed_parts("street").alias("fixed")).select("match", F.explode(F.expr(_stored_parts("match"))).alias("part"))
+    # Streets are few bytes before they are cut and many after, so a broadcast chosen by their size would not fit in memory.
+    pairs = left.hint("merge").join(right.hint("merge"), "part").select("street", "match").distinct()
+    near = pairs.withColumn("edits", F.levenshtein("street", "match", MAX_EDITS)).where("edits >= 0").where(fixed_parts("street") == fixed_parts("match"))
     near = materialize(near, work_dir(sought.sparkSession, "similar_streets"))
     fewest = near.groupBy(F.col("street").alias("_street")).agg(F.min("edits").alias("_edits"))
     return near.join(fewest, (F.col("street") == F.col("_street")) & (F.col("edits") == F.col("_edits"))).select("street", "match", "edits")
@@ -91,7 +101,7 @@ def match_places(requests: DataFrame) -> DataFrame:
     agreed = agreed.where(F.col("most") * 10 >= F.col("all") * round(AGREED * 10))
     places = agreed.groupBy("street").agg(*[F.max(F.when(F.col("kind") == k, F.col("value"))).alias(k) for k in ("district", "precinct")])
     found = similar.groupBy("street").agg(F.min("edits").alias("edits")).join(places, "street", "left")
-    joined = lacking.join(broadcast_if_small(found), "street", "left")
+    joined = lacking.join(found, "street", "left")
     return joined.select(
         "service_request_number",
         "edits",

@@ -125,6 +125,14 @@ def test_similar_streets_equal_all_pairs(spark):
     assert got == want and len(want) > 50
 
 
+def test_cut_streets_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(address_match, "materialize", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    streets = spark.createDataFrame([("12 PINE ST",), ("12 PINEY ST",)], "street string")
+    address_match.similar_streets(streets, streets)
+    assert plans and "Broadcast" not in plans[0]
+
+
 def test_places_by_address(spark):
     def request(i, street, district, precinct, placed):
         return (i, street and f"{street}, PORT ALDER", 45.5 if placed else None, -121.7, district, precinct)
