@@ -5,8 +5,13 @@ Coordinate location keys ('lat,lon' at 4 decimals) sit on a grid of
 most one step in each direction.  Clusters are the connected components of
 that relation.
 
-Edges come from an equi-join of each key's nine neighbour cells against the
-key table, so a key meets at most eight neighbours (no all-pairs step).
+The grid is cut into tiles of bounded size.  Keys that are linked within a tile are
+joined there, each tile on its own, and stand for one site from then on.  Only cells at
+the border of a tile can link sites of different tiles, so the graph of sites is a small part of
+the graph of keys.
+
+Its edges come from an equi-join of each border cell's nine neighbour cells against the
+border cells, so a cell meets at most eight neighbours (no all-pairs step).
 Components are found with the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 every round is a few joins and aggregations, the rounds needed grow with
@@ -20,6 +25,8 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +34,9 @@ from curbside.functions.keys import grid_cell
 from curbside.session import work_dir
 from curbside.sources.export import materialize
 
+# Cells along each side of a tile, which one task holds at a time.
+TILE = 256
+
 
 def coordinate_cells(fact: DataFrame) -> DataFrame:
     """Distinct coordinate keys with their integer grid cells and request counts.
@@ -44,6 +54,36 @@ def coordinate_cells(fact: DataFrame) -> DataFrame:
     return counts.where("cy is not null and cx is not null").select(F.col("location_key").alias("key"), "cy", "cx", "requests")
 
 
+def smallest_linked(cy: np.ndarray, cx: np.ndarray) -> np.ndarray:
+    """For each of the cells of one tile: the first of those that it is linked to, itself included."""
+    code = (cy % TILE) * (TILE + 1) + cx % TILE  # one empty column parts the rows
+    codes, first, cell = np.unique(code, return_index=True, return_inverse=True)
+    at = np.full((TILE + 1) * (TILE + 1) + 1, -1)
+    at[codes] = first
+    near = [(first, at[codes + step]) for step in (1, TILE, TILE + 1, TILE + 2)]
+    a, b = (np.concatenate(ends) for ends in zip(*near))
+    a, b = a[b >= 0], b[b >= 0]
+    root = np.arange(len(cy))
+    # Each round, every root with a smaller neighbour joins one, which leaves at most half of them.
+    while (root[a] != root[b]).any():
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    return root[first[cell]]
+
+
+def tile_sites(cells: DataFrame) -> DataFrame:
+    """``cells`` with the ``site`` of each key: the smallest key that it is linked to within its tile."""
+
+    def label(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("key", ignore_index=True)
+        return tile.assign(site=tile["key"].to_numpy()[smallest_linked(tile["cy"].to_numpy(), tile["cx"].to_numpy())])
+
+    tile = [F.expr(f"{c} - pmod({c}, {TILE})") for c in ("cy", "cx")]
+    return cells.groupBy(*tile).applyInPandas(label, "key string, cy long, cx long, requests long, site string")
+
+
 def adjacency(cells: DataFrame) -> DataFrame:
     """Undirected edges (src < dst) between keys in neighbouring cells."""
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
@@ -116,9 +156,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def repeat_site_clusters(fact: DataFrame) -> DataFrame:
     """Clusters of two or more adjacent coordinate keys with their request totals."""
-    cells = coordinate_cells(fact)
-    components = connected_components(adjacency(cells))
-    joined = components.join(cells.select(F.col("key").alias("vertex"), "requests"), "vertex")
-    return joined.groupBy(F.col("component").alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("n_keys"), F.sum("requests").cast("long").alias("requests")
+    cells = materialize(tile_sites(coordinate_cells(fact)), work_dir(fact.sparkSession, "tile_sites"))
+    border = cells.where(" or ".join(f"pmod({c}, {TILE}) in (0, {TILE - 1})" for c in ("cy", "cx")))
+    components = connected_components(adjacency(border.select(F.col("site").alias("key"), "cy", "cx")))
+    sites = cells.groupBy("site").agg(F.count(F.lit(1)).alias("n_keys"), F.sum("requests").alias("requests"))
+    joined = sites.join(components.withColumnRenamed("vertex", "site"), "site", "left")
+    return joined.groupBy(F.coalesce("component", "site").alias("cluster_id")).agg(
+        F.sum("n_keys").alias("n_keys"), F.sum("requests").cast("long").alias("requests")
     ).where(F.col("n_keys") >= 2)

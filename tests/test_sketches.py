@@ -114,3 +114,15 @@ def test_components_on_a_long_chain(spark):
     keys = [r[0] for r in fact.select("location_key").collect()]
     got = clusters.repeat_site_clusters(fact).collect()
     assert len(got) == 1 and got[0]["n_keys"] == 200 and got[0]["cluster_id"] == min(keys)
+
+
+def test_only_tile_borders_reach_the_graph(spark, monkeypatch):
+    """Two chains, one within a tile of the grid and one across a corner of four tiles."""
+    whole, edges = clusters.connected_components, []
+    monkeypatch.setattr(clusters, "connected_components", lambda df: edges.append(df.count()) or whole(df))
+    tile = clusters.TILE
+    cells = [(10 * tile + 5, 10 * tile + 5 + i) for i in range(100)] + [(20 * tile + i, 20 * tile - i) for i in range(-50, 50)]
+    rows = [(f"{y / 10_000},{x / 10_000}", y / 10_000, x / 10_000) for y, x in cells]
+    got = clusters.repeat_site_clusters(spark.createDataFrame(rows, "location_key string, latitude double, longitude double")).collect()
+    assert sorted(map(tuple, got)) == sorted((min(r[0] for r in part), 100, 100) for part in (rows[:100], rows[100:]))
+    assert len(edges) == 1 and 0 < edges[0] <= 4
