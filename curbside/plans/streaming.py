@@ -1,7 +1,7 @@
 """Streaming jobs over the stored feed table.
 
-Each job replays ``request_feed`` from ``data_dir`` into a landing folder, a few
-files in the order of their batches, and streams one file per micro-batch with
+Each job replays ``request_feed`` from ``data_dir`` into a landing folder, in two
+halves in the order of their batches, and streams one half per micro-batch with
 an available-now trigger and a checkpoint under the work folder.  Pointed at a
 landing folder that receives one file per daily batch, the same streams run
 continuously (``available_now=False``) and resume from their checkpoints after a stop.
@@ -21,23 +21,23 @@ from curbside.streaming import daily_totals
 from curbside.streaming import feed_stream as fs
 
 
-# Files that the stored feed is replayed as; state crosses from each to the next.
-LANDED_FILES = 2
+# Rows of a landed file; one task writes a file.
+FILE_ROWS = 500_000
 
 
-def land_feed(spark: SparkSession, data_dir: str, landing: str, files: int = LANDED_FILES) -> DataFrame:
-    """Write the stored feed to ``landing``, earlier batches first, and return it as a stream of one file per micro-batch.
+def land_feed(spark: SparkSession, data_dir: str, landing: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Write the stored feed to ``landing``, earlier batches first, and return it as a stream of two micro-batches.
 
-    The files are written one after the other, because a file stream takes them by age.
+    State crosses from the first half to the second.  They are written one after the other, because
+    a file stream takes files by age, and the first one has as many files as a micro-batch takes.
     """
     feed = common.feed(spark, data_dir)
-    shares = [i / files for i in range(1, files)]
-    ends = feed.agg(F.percentile_approx("batch_id", shares, 1000)).first()[0] or []
-    for low, high in zip([None, *ends], [*ends, None]):
-        after = F.lit(True) if low is None else F.col("batch_id") > low
-        upto = F.lit(True) if high is None else F.col("batch_id") <= high
-        feed.where(after & upto).coalesce(1).write.mode("append").parquet(landing)
-    return fs.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    middle, rows = feed.agg(F.percentile_approx("batch_id", 0.5, 1000), F.count("*")).first()
+    files = 1 + rows // (2 * file_rows)
+    halves = [feed] if middle is None else [feed.where(F.col("batch_id") <= middle), feed.where(F.col("batch_id") > middle)]
+    for half in halves:
+        half.repartition(files).write.mode("append").parquet(landing)
+    return fs.read_feed_stream(spark, landing, max_files_per_trigger=files)
 
 
 def run_stream(spark: SparkSession, data_dir: str, job: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from curbside.plans import streaming
 from curbside.sources.tables import FEED_SCHEMA
 from curbside.streaming import feed_stream as fs
 
@@ -154,3 +155,20 @@ def test_batch_in_two_files_is_not_late_to_itself(spark, scratch_dir):
     batch_file(landing, 2, [(3, "c", d(10), "Open", False), (4, "d", d(19), "Open", False)])
     hours = fs.hourly_intake(spark, one_batch_per_trigger(spark, landing, scratch_dir)).collect()
     assert sorted((r.window_start, r.on_time, r.late) for r in hours) == [(d(10), 1, 1), (d(19), 1, 0), (d(20), 1, 0)]
+
+
+def test_landed_files_are_bounded_and_keep_the_order_of_batches(spark, scratch_dir):
+    data, landing = f"{scratch_dir}/data", f"{scratch_dir}/landing"
+    os.makedirs(f"{data}/request_feed.parquet")
+    start = dt.datetime(2021, 1, 1)
+    for batch in range(1, 9):
+        rows = [(100 * batch + i, f"r{i}", start + dt.timedelta(days=batch, minutes=i), "Open", False) for i in range(50)]
+        batch_file(f"{data}/request_feed.parquet", batch, rows)
+    stream = streaming.land_feed(spark, data, landing, file_rows=60)
+    files = sorted((os.path.join(landing, f) for f in os.listdir(landing) if f.endswith(".parquet")), key=os.path.getmtime)
+    tables = [pq.read_table(f).to_pandas() for f in files]
+    assert len(tables) == 8 and max(map(len, tables)) < 100
+    assert max(t["batch_id"].max() for t in tables[:4]) < min(t["batch_id"].min() for t in tables[4:])
+    fs.start_version_stream(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert fs.read_committed(spark, f"{scratch_dir}/out/versions").groupBy("epoch").count().count() == 2
+    assert fs.ingested_versions(spark, f"{scratch_dir}/out").count() == 400
