@@ -113,7 +113,8 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 def process_versions(micro: DataFrame, epoch: int, base: str, lateness: str = LATENESS) -> None:
     """One micro-batch of the version stream (see module docstring)."""
     spark = micro.sparkSession
-    keyed = micro.withColumn("version_key", version_key())
+    # Dealt by version first: finding first arrivals sorts whole rows, and a task may have read several files of them.
+    keyed = micro.withColumn("version_key", version_key()).repartition("version_key")
     arrival = F.struct("batch_id", "feed_row_id")
     firsts = keyed.groupBy("version_key").agg(
         F.min_by(F.struct(*CONTENT_COLUMNS), arrival).alias("v"), F.min(arrival).alias("a")
