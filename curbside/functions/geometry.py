@@ -43,3 +43,12 @@ def on_edge_sql(rings: str, px: str, py: str) -> str:
     within = " AND ".join(f"{p} BETWEEN least({a}.{c}, {b}.{c}) AND greatest({a}.{c}, {b}.{c})" for p, c in ((px, "x"), (py, "y")))
     level = f"({b}.x - {a}.x) * ({py} - {a}.y) = ({b}.y - {a}.y) * ({px} - {a}.x)"
     return f"exists({rings}, r -> exists(sequence(0, size(r) - 1), k -> {within} AND {level}))"
+
+
+def edge_in_box_sql(rings: str, x0: str, x1: str, y0: str, y1: str) -> str:
+    """SQL: the bounding box of an edge of ``rings`` meets the given box.  If none does, the box is wholly inside or outside."""
+    a, b = "r[k]", "r[(k + 1) % size(r)]"
+    meets = " AND ".join(
+        f"least({a}.{c}, {b}.{c}) <= {high} AND greatest({a}.{c}, {b}.{c}) >= {low}" for c, low, high in (("x", x0, x1), ("y", y0, y1))
+    )
+    return f"exists({rings}, r -> size(r) > 0 AND exists(sequence(0, size(r) - 1), k -> {meets}))"

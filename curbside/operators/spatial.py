@@ -3,8 +3,9 @@
 Spark has no spatial index, so the boundary table is turned into a grid
 lookup: one row per grid cell holding every polygon whose bounding box
 touches the cell.  Each point computes its one cell and joins that lookup
-on the cell key; containment is then tested against the cell's few
-candidates with higher-order functions.
+on the cell key.  A cell that no edge of a polygon reaches lies wholly inside
+or outside it, which the lookup says; only in the others is containment
+tested for each point, with higher-order functions.
 
 Because every point matches exactly one lookup row, the join never
 multiplies rows and needs no row identity or join-back.  The lookup is
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.geometry import on_edge_sql, polygon_contains_sql
+from curbside.functions.geometry import edge_in_box_sql, on_edge_sql, polygon_contains_sql
 
 # Bounds on the grid cell size in degrees when it is derived from the data.
 MIN_CELL_DEGREES = 0.0005
@@ -27,6 +28,10 @@ MAX_CELL_DEGREES = 1.0
 # plus object overhead once deserialised on an executor).
 DEFAULT_MAX_BROADCAST_VERTICES = 2_000_000
 
+# Cells are made smaller than their first size, so that few are cut by an edge,
+# as long as there are at most so many.
+CELL_PARTS, MAX_CELLS = (16, 8, 4, 2), 100_000
+
 _CX, _CY, _CANDS = "_cell_x", "_cell_y", "_candidates"
 
 
@@ -50,8 +55,32 @@ def cell_size(zones: DataFrame, layers: tuple[str, ...]) -> float:
     return float(min(MAX_CELL_DEGREES, max(MIN_CELL_DEGREES, median / 2)))
 
 
+def lookup_cell_size(zones: DataFrame, layers: tuple[str, ...], max_vertices: int) -> float:
+    """Grid cell size for the lookup: the smallest part of ``cell_size`` with a bounded number of cells and stored vertices."""
+    coarse = cell_size(zones, layers)
+    outline = F.col("rings")[0]
+    xs = F.transform(outline, lambda p: p["x"])
+    ys = F.transform(outline, lambda p: p["y"])
+    boxes = zones.where(F.col("layer").isin(*layers)).select(
+        (F.array_max(xs) - F.array_min(xs)).alias("w"),
+        (F.array_max(ys) - F.array_min(ys)).alias("h"),
+        F.size(F.flatten("rings")).alias("v"),
+    )
+    n, area, sides, vertices, cut = boxes.agg(
+        F.count("w"), F.sum(F.expr("w * h")), F.sum(F.expr("w + h")), F.sum("v"), F.sum(F.expr("v * (w + h)"))
+    ).first()
+    for parts in CELL_PARTS if n else ():
+        cell = coarse / parts
+        if area / cell**2 + sides / cell + n <= MAX_CELLS and 4 * (cut / cell + vertices) <= max_vertices:
+            return cell
+    return coarse
+
+
 def zone_lookup(zones: DataFrame, layers: tuple[str, ...], cell: float) -> DataFrame:
-    """Grid lookup: (_cell_x, _cell_y) -> array of candidate polygons of ``layers``."""
+    """Grid lookup: (_cell_x, _cell_y) -> array of candidate polygons of ``layers``.
+
+    ``whole`` marks those that contain the whole cell; they are stored without rings.
+    """
     outline = F.col("rings")[0]
     xs = F.transform(outline, lambda p: p["x"])
     ys = F.transform(outline, lambda p: p["y"])
@@ -76,9 +105,17 @@ def zone_lookup(zones: DataFrame, layers: tuple[str, ...], cell: float) -> DataF
             F.sequence(F.floor(F.col("miny") / step), F.floor(F.col("maxy") / step))
         ).alias(_CY),
     )
-    return cells.groupBy(_CX, _CY).agg(
+    # A little more than the cell, as the cell of a point is rounded.
+    reach = {side: f"(({name} + {end}) * {cell!r}D)" for side, name, end in (
+        ("x0", _CX, "-1e-6D"), ("x1", _CX, "1.000001D"), ("y0", _CY, "-1e-6D"), ("y1", _CY, "1.000001D")
+    )}
+    cut = cells.withColumn("cut", F.expr(edge_in_box_sql("rings", **reach)))
+    middle = [f"(({name} + 0.5D) * {cell!r}D)" for name in (_CX, _CY)]
+    cut = cut.withColumn("whole", F.expr(f"NOT cut AND {polygon_contains_sql('rings', *middle)}")).where("cut OR whole")
+    stored = F.when(F.col("cut"), F.col("rings")).otherwise(F.slice("rings", 1, 0)).alias("rings")
+    return cut.groupBy(_CX, _CY).agg(
         F.collect_list(
-            F.struct("layer", "zone_id", "rings", "minx", "maxx", "miny", "maxy")
+            F.struct("layer", "zone_id", stored, "minx", "maxx", "miny", "maxy", "whole")
         ).alias(_CANDS)
     )
 
@@ -97,13 +134,13 @@ def _lookup_side(lookup: DataFrame, max_vertices: int) -> DataFrame:
 def containing_zones(layer: str, px: str, py: str, edges: bool = False) -> Column:
     """The zone_ids of ``layer`` among the candidates that contain the point, or with ``edges`` touch it."""
     box = (
-        f"c.layer = '{layer}' AND {px} >= c.minx AND {px} <= c.maxx "
+        f"{px} >= c.minx AND {px} <= c.maxx "
         f"AND {py} >= c.miny AND {py} <= c.maxy"
     )
     inside = polygon_contains_sql("c.rings", px, py)
     if edges:
         inside = f"({inside} OR {on_edge_sql('c.rings', px, py)})"
-    return F.expr(f"transform(filter({_CANDS}, c -> {box} AND {inside}), c -> c.zone_id)")
+    return F.expr(f"transform(filter({_CANDS}, c -> c.layer = '{layer}' AND (c.whole OR ({box} AND {inside}))), c -> c.zone_id)")
 
 
 def locate(
@@ -128,7 +165,7 @@ def locate(
     ``cell`` (degrees) defaults to a size derived from the polygons.
     """
     if cell is None:
-        cell = cell_size(zones, layers)
+        cell = lookup_cell_size(zones, layers, max_broadcast_vertices)
     lookup = _lookup_side(zone_lookup(zones, layers, cell), max_broadcast_vertices)
     has_point = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     if when is not None:
@@ -220,7 +257,8 @@ def zip_conflicts(clean: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     stated = clean.where("zip_code is not null and latitude is not null and longitude is not null")
     inside = F.col("zip_zones")
     located = locate(stated, zones, ("zip",), every=True, **kw)
-    return located.where((F.size(inside) > 0) & ~F.array_contains(inside, F.col("zip_code"))).select(
+    # Most rows agree, and then the zones are looked for only once.
+    return located.where(~F.array_contains(inside, F.col("zip_code")) & (F.size(inside) > 0)).select(
         "service_request_number", "latitude", "longitude", "zip_code", F.array_min(inside).alias("zip_containing")
     )
 

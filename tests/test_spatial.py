@@ -66,6 +66,18 @@ def test_overlap_takes_smallest_zone_id(spark):
     assert locate(spark, [(1, 0.95, 0.95)])[1] == "99100"
 
 
+def test_cells_without_edges_need_no_test(spark):
+    lookup = spatial.zone_lookup(zones(spark), ("zip",), 0.07).selectExpr("_cell_x", "_cell_y", "inline(_candidates)").collect()
+    whole = {(r["_cell_x"], r["_cell_y"]): r["zone_id"] for r in lookup if r["whole"]}
+    # In A; in the enclave; in the hole but outside the enclave; cut by the outline.
+    assert whole[1, 1] == "99101" and whole[5, 5] == "99103" and (9, 9) not in whole and (0, 0) not in whole
+    assert all(r["whole"] == (not r["rings"]) for r in lookup)
+    points = [(i, (i % 40) * 0.0301, (i // 40) * 0.0507) for i in range(1600)]
+    df = spark.createDataFrame(points, "id int, latitude double, longitude double")
+    fine, coarse = ({tuple(r) for r in spatial.locate(df, zones(spark), ("zip",), cell=c).collect()} for c in (0.07, 3.0))
+    assert fine == coarse
+
+
 def test_impute_zip_keeps_given_and_rows(spark):
     df = spark.createDataFrame(
         [("a", "99999", 0.1, 0.1), ("b", None, 0.1, 0.1), ("c", None, 3.0, 3.0), ("d", None, None, None)],
