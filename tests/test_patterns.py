@@ -50,6 +50,14 @@ def test_rules_equal_counting_each_pair(spark, scratch_dir):
     assert set(columns) <= set(written.columns)
 
 
+def test_rules_do_not_depend_on_where_values_are_counted(spark):
+    rng = random.Random(8)
+    rows = [(i // 2, rng.choice("aab") if i % 5 else None, i % 40 or None, i // 90, f"{i // 90}" if i % 50 else "odd") for i in range(700)]
+    table = spark.createDataFrame(rows, "pair long, letter string, forty long, block long, name string")
+    got = [{tuple(r) for r in dependencies.consistency_rules(table, tuple(table.columns), crowded_rows=n).collect()} for n in (1, 20, 1000)]
+    assert len(got[0]) == 20 and got[0] == got[1] == got[2]
+
+
 def slow_periods(series, shortest, penalty=3.0):
     """Every possible cut."""
     n = len(series)
