@@ -4,7 +4,7 @@ A changed request leaves its old (day, ZIP) group and joins its new one, so a
 micro-batch costs what its requests touch and nothing is counted anew.  Three
 logs under ``base`` hold the state; of each key the newest row counts:
 
-* ``export``: what every request of the batch export contributes, written once;
+* ``export``: day and ZIP of every row of the batch export, written once;
 * ``requests``: day, ZIP and version of every request with a feed version;
 * ``totals``: requests per group, with a new row only for groups that a batch changed.
 
@@ -42,7 +42,8 @@ def start_from_export(requests: DataFrame, zones: DataFrame, base: str) -> None:
     spark = requests.sparkSession
     if read_committed(spark, f"{base}/totals") is not None:
         return
-    counted = placed(requests, zones).groupBy("service_request_number", *GROUP).agg(F.count("*").alias("requests"))
+    # One row per export row: nearly every request has one, so grouping them here would only move them about.
+    counted = placed(requests, zones).withColumn("requests", F.lit(1).cast("long"))
     _write_epoch(counted, f"{base}/export", EXPORT_EPOCH)
     export = read_committed(spark, f"{base}/export")
     _write_epoch(export.groupBy(*GROUP).agg(F.sum("requests").alias("requests")), f"{base}/totals", EXPORT_EPOCH)
@@ -64,28 +65,29 @@ def move_requests(micro: DataFrame, epoch: int, base: str, zones: DataFrame) ->
     rows = micro.withColumn("version", F.struct(*VERSION))
     latest = winning_versions(rows.select("service_request_number", "version", "is_deleted", "created_date", "zip_code", "latitude", "longitude"))
     latest = placed(clean_requests(latest, passthrough=("version", "is_deleted")), zones, "version", "is_deleted")
-    ids = broadcast_if_small(micro.select("service_request_number").distinct())
 
-    # What each request contributes now: by its last feed version, or else by its export rows.
-    exported = read_committed(spark, f"{base}/export").join(ids, "service_request_number", "left_semi")
+    # What a request counted for until now: its last feed version, or else its export rows.
+    held = F.struct(*GROUP, "version", "is_deleted")
     log = _earlier(spark, f"{base}/requests", epoch)
-    if log is not None:
-        held = newest(log.join(ids, "service_request_number", "left_semi"), "service_request_number")
-        held = held.select("service_request_number", *GROUP, F.col("version").alias("_version"), F.col("is_deleted").alias("_gone"))
-        latest = latest.join(held.select("service_request_number", "_version"), "service_request_number", "left")
-        latest = latest.where("_version is null or version > _version").drop("_version")
-        exported = exported.join(held, "service_request_number", "left_anti")
-        seen = held.where("not _gone").select("service_request_number", *GROUP, F.lit(1).cast("long").alias("requests"))
-        exported = exported.select(*seen.columns).unionByName(seen)
+    if log is None:
+        latest = latest.withColumn("held", F.when(F.lit(False), held))
+    else:
+        ids = broadcast_if_small(micro.select("service_request_number").distinct())
+        known = newest(log.join(ids, "service_request_number", "left_semi"), "service_request_number")
+        latest = latest.join(known.select("service_request_number", held.alias("held")), "service_request_number", "left")
+        latest = latest.where("held is null or version > held.version")
     latest = materialize(latest, f"{work}/latest")
-    left = exported.join(latest, "service_request_number", "left_semi").select(*GROUP, (-F.col("requests")).alias("change"))
+    first = broadcast_if_small(latest.where("held is null").select("service_request_number"))
+    exported = read_committed(spark, f"{base}/export").join(first, "service_request_number", "left_semi")
+    left = exported.select(*GROUP, (-F.col("requests")).alias("change"))
+    left = left.unionByName(latest.where("not held.is_deleted").select("held.day", "held.zip", F.lit(-1).cast("long").alias("change")))
     joined = latest.where("not is_deleted").select(*GROUP, F.lit(1).cast("long").alias("change"))
     changes = left.unionByName(joined).groupBy(*GROUP).agg(F.sum("change").alias("change")).where("change <> 0")
     changes = materialize(changes, f"{work}/changes")
     touched = _earlier(spark, f"{base}/totals", epoch)
     touched = newest(touched.join(broadcast_if_small(changes), same_group(touched, changes), "left_semi"), *GROUP)
     both = touched.unionByName(changes.withColumnRenamed("change", "requests"))
-    _write_epoch(latest, f"{base}/requests", epoch)
+    _write_epoch(latest.drop("held"), f"{base}/requests", epoch)
     _write_epoch(both.groupBy(*GROUP).agg(F.sum("requests").alias("requests")), f"{base}/totals", epoch)
 
 

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators import star_refresh as ops
+from curbside.operators.cleaning import clean_requests
 from curbside.operators.commits import latest_commit
 from curbside.operators.spatial import impute_zip
 from curbside.plans import common, refresh, reporting, streaming
 from curbside.sources.tables import FEED_SCHEMA
+from curbside.streaming import daily_totals
+from curbside.streaming.feed_stream import read_committed
 
 DIMENSIONS = {"dump_type": "dump_description", "dump_location": "violation_location", "status": "status", "request_source": "method_received"}
 
@@ -128,5 +131,23 @@ def test_live_totals(spark, data_dir, exported, versions):
         assert r["ytd"] == (sum(same) if r["day"] else None)
 
 
+def test_totals_follow_a_request(spark, data_dir, scratch_dir):
+    zones = common.zones(spark, data_dir)
+    # Made-up requests: one that the export lists twice, and one that the feed never names.
+    listed = [("r1", "3/1/2024 5:00", "99101"), ("r1", "3/1/2024 5:00", "99101"), ("r2", "3/1/2024 6:00", "99101")]
+    export = spark.createDataFrame(listed, "service_request_number string, created_date string, zip_code string")
+    daily_totals.start_from_export(clean_requests(export), zones, scratch_dir)
+    assert read_committed(spark, f"{scratch_dir}/export").count() == 3  # stored as listed, without a shuffle by request
+
+    def after(epoch, *rows):
+        daily_totals.move_requests(spark.createDataFrame(rows, FEED_SCHEMA), epoch, scratch_dir, zones)
+        return {f"{r['day']:%m-%d}": r["requests"] for r in daily_totals.daily_totals(spark, scratch_dir).collect()}
+
+    assert after(0, version(1, "r1", 1, 9, "4/1/2024 6:00")) == {"03-01": 1, "04-01": 1}
+    assert after(1, version(2, "r1", 2, 10, None, deleted=True), version(3, "r3", 2, 10, "5/1/2024 7:00")) == {"03-01": 1, "05-01": 1}
+    # A version older than the withdrawal changes nothing.
+    assert after(2, version(4, "r1", 3, 5, "5/1/2024 6:00"), version(5, "r3", 3, 11, "6/1/2024 7:00")) == {"03-01": 1, "06-01": 1}
+
+
 def test_commit_records(spark, scratch_dir):
     assert latest_commit(spark, scratch_dir) is None
